@@ -168,7 +168,7 @@ def outreach_summary(scored: DataFrame, threshold: float | None, top_n: int = 25
         F.lit("ALL").alias("tier"),
         F.col("n_customers").cast("bigint"),
         F.col("n_contact").cast("bigint"),
-        (F.col("n_contact") / F.col("n_customers")).alias("share_contact"),
+        F.try_divide(F.col("n_contact"), F.col("n_customers")).alias("share_contact"),
         F.least(F.col("n_customers"), F.lit(top_n)).cast("bigint").alias("top25"),
     )
     listed = risk_list(scored, threshold, top_n)
