@@ -9,12 +9,12 @@ from __future__ import annotations
 
 from pathlib import Path
 
-PLANS_DIR = Path(__file__).resolve().parent
+PACKAGE_DIR = Path(__file__).resolve().parent.parent
 
 
 def statement_files() -> dict[str, Path]:
-    """Every statement file under the plans package, by query name."""
-    return {p.stem: p for p in sorted(PLANS_DIR.rglob("*.sql"))}
+    """Every statement file in the package, by query name."""
+    return {p.stem: p for p in sorted(PACKAGE_DIR.rglob("*.sql"))}
 
 
 def statement(name: str) -> str:

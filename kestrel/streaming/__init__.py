@@ -1,0 +1,161 @@
+"""Structured Streaming jobs: first-arrival deduplication of sensor readings, live hourly
+sensor summaries, per-store daily revenue totals and row-wise post text cleaning.
+
+Every job reads a table folder as a file stream, keeps its progress in a checkpoint
+folder and writes to a sink folder, so a stopped job resumes without losing or repeating
+rows. ``run_*`` functions drive a job until the available input is consumed and return
+the sink table; a caller on a live feed starts the same queries with another trigger.
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from kestrel.functions.text import clean_text
+from kestrel.operators.timeseries import keep_first
+from kestrel.session import scratch_path
+
+SENSORS = ["sensor_00", "sensor_01", "sensor_02", "sensor_03", "sensor_04"]
+READING_COLUMNS = ["reading_id", "machine_id", "timestamp", "received_at", *SENSORS, "machine_status"]
+
+
+def table_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The files ``<name>*.parquet`` of ``folder`` as a stream, oldest file first."""
+    schema = spark.read.option("pathGlobFilter", f"{name}*.parquet").parquet(folder).schema
+    reader = spark.readStream.option("pathGlobFilter", f"{name}*.parquet").schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(folder)
+
+
+def _existing(spark: SparkSession, path: str) -> DataFrame | None:
+    """The parquet table at ``path``, or None before anything has been written there."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
+
+
+def _append_first_arrivals(spark: SparkSession, out_dir: str, keys: list[str], arrival: list[str]):
+    """foreachBatch writer: the earliest arrival per key within the micro-batch, minus keys
+    already in the sink, appended to the sink partitioned by day. Keys already written are
+    found by an anti-join against the sink's partitions for the days the batch touches, so a
+    replayed batch writes nothing twice and a late repeat never adds a second row."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        first = keep_first(batch.select(*READING_COLUMNS), keys, arrival).withColumn("day", F.to_date("timestamp"))
+        sink = _existing(spark, out_dir)
+        if sink is not None:
+            days = first.select("day").distinct()
+            written = sink.join(days, "day", "left_semi").select(*keys)
+            first = first.join(written, keys, "left_anti")
+        first.write.mode("append").partitionBy("day").parquet(out_dir)
+
+    return write
+
+
+def start_dedup(spark: SparkSession, source: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """First-arrival deduplication per (machine_id, timestamp) into a day-partitioned sink.
+    The input must arrive in (received_at, reading_id) order across micro-batches; within a
+    micro-batch the earliest arrival wins."""
+    writer = (
+        source.writeStream.option("checkpointLocation", checkpoint)
+        .foreachBatch(_append_first_arrivals(spark, out_dir, ["machine_id", "timestamp"], ["received_at", "reading_id"]))
+    )
+    return writer.trigger(availableNow=True).start() if available_now else writer.start()
+
+
+def hourly_summary(deduped: DataFrame) -> DataFrame:
+    """Per machine and clock hour: readings, means of non-null non-NaN sensors, and the
+    largest machine status."""
+    aggs = [F.count(F.lit(1)).alias("n_readings")]
+    aggs += [F.avg(F.nanvl(F.col(c), F.lit(None).cast("double"))).alias(f"avg_{c}") for c in SENSORS]
+    aggs.append(F.max("machine_status").alias("failing"))
+    return deduped.groupBy("machine_id", F.date_trunc("hour", "timestamp").cast("timestamp_ntz").alias("hour")).agg(*aggs)
+
+
+def _overwrite_sink(out_dir: str):
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(out_dir)
+
+    return write
+
+
+def start_complete_aggregate(agg: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Keeps a streaming aggregate's full current result in ``out_dir``; late rows update
+    their groups in the state store and the table is rewritten after each micro-batch."""
+    writer = agg.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(_overwrite_sink(out_dir))
+    return writer.trigger(availableNow=True).start() if available_now else writer.start()
+
+
+def daily_totals(submissions: DataFrame) -> DataFrame:
+    """Per store and day: entries, sum of non-null revenue (null when none), last submission."""
+    return submissions.groupBy("store_id", "sale_date").agg(
+        F.count(F.lit(1)).alias("n_entries"),
+        F.sum("sales").alias("sales_total"),
+        F.max("submitted_at").alias("last_submitted_at"),
+    )
+
+
+def clean_text_stream(posts: DataFrame) -> DataFrame:
+    """Row-wise cleaned post text; one output row per input row."""
+    return posts.select("post_id", clean_text(F.col("text")).alias("clean_text"))
+
+
+def start_append(frame: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    writer = frame.writeStream.format("parquet").option("path", out_dir).option("checkpointLocation", checkpoint).outputMode("append")
+    return writer.trigger(availableNow=True).start() if available_now else writer.start()
+
+
+def _finish(q: StreamingQuery) -> None:
+    q.awaitTermination()
+    if q.exception() is not None:
+        raise RuntimeError(str(q.exception()))
+
+
+def run_sensor_dedup(spark: SparkSession, data_dir: str, out_dir: str, checkpoint: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    source = table_stream(spark, data_dir, "sensor_readings", max_files_per_trigger)
+    _finish(start_dedup(spark, source, out_dir, checkpoint))
+    return spark.read.parquet(out_dir).select(*READING_COLUMNS, "day")
+
+
+def sensor_stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streams sensor readings through first-arrival deduplication into a fresh sink under
+    the shared checkpoint folder and returns the sink table."""
+    base = scratch_path(spark, "sensor-dedup")
+    return run_sensor_dedup(spark, data_dir, os.path.join(base, "data"), os.path.join(base, "checkpoint")).drop("day")
+
+
+def sensor_stream_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streams deduplicated readings into per-machine hourly summaries and returns them."""
+    base = scratch_path(spark, "sensor-hourly")
+    dedup_dir = os.path.join(base, "dedup")
+    deduped = run_sensor_dedup(spark, data_dir, dedup_dir, os.path.join(base, "dedup-checkpoint"))
+    source = spark.readStream.schema(deduped.schema).parquet(dedup_dir)
+    out = os.path.join(base, "hourly")
+    _finish(start_complete_aggregate(hourly_summary(source), out, os.path.join(base, "hourly-checkpoint")))
+    return spark.read.parquet(out).select(
+        "machine_id", "hour", "n_readings", *[f"avg_{c}" for c in SENSORS], F.col("failing").cast("int")
+    )
+
+
+def sales_stream_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streams revenue submissions into per-store daily totals and returns them."""
+    base = scratch_path(spark, "sales-daily")
+    out = os.path.join(base, "totals")
+    source = table_stream(spark, data_dir, "daily_sales")
+    _finish(start_complete_aggregate(daily_totals(source), out, os.path.join(base, "checkpoint")))
+    return spark.read.parquet(out)
+
+
+def post_stream_clean_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streams post texts through row-wise cleaning into a parquet sink and returns it."""
+    base = scratch_path(spark, "post-clean")
+    out = os.path.join(base, "data")
+    _finish(start_append(clean_text_stream(table_stream(spark, data_dir, "posts")), out, os.path.join(base, "checkpoint")))
+    return spark.read.schema("post_id bigint, clean_text string").parquet(out)
