@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kestrel.functions.text import char_image, clean_text
+from kestrel.functions.text import char_counts, char_image, clean_text
 from kestrel.sources.tables import read_table
 
 LABEL_COLUMNS = ["hate_speech", "spam", "label"]
@@ -94,4 +94,5 @@ def post_text_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def post_char_images(spark: SparkSession, data_dir: str) -> DataFrame:
     """A 28x28 character-share image of every post text."""
-    return raw_posts(spark, data_dir).select("post_id", char_image(F.col("text")).alias("pixels"))
+    counts = raw_posts(spark, data_dir).select("post_id", char_counts(F.col("text")).alias("_counts"))
+    return counts.select("post_id", char_image(F.col("_counts")).alias("pixels"))
