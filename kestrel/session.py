@@ -16,8 +16,16 @@ from pyspark.sql import SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
+PACKAGE_ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+
+
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "kestrel") -> SparkSession:
-    """A local session with AQE on and the web UI off, for tests and benchmarks."""
+    """A local session with AQE on and the web UI off, for tests and benchmarks. Python
+    workers of a local session find this package through PYTHONPATH; on a cluster the
+    package is shipped with the job instead."""
+    paths = [p for p in os.environ.get("PYTHONPATH", "").split(os.pathsep) if p]
+    if PACKAGE_ROOT not in paths:
+        os.environ["PYTHONPATH"] = os.pathsep.join([PACKAGE_ROOT, *paths])
     builder = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
