@@ -53,3 +53,20 @@ def bucketed_rank(
     inner = Window.partitionBy(*keys, b).orderBy(*order)
     ranked = with_b.join(offsets, [*keys, b], "inner")
     return ranked.withColumn(rank_col, F.col("_offset") + F.row_number().over(inner)).drop(b, "_offset")
+
+
+def ordered_split(df: DataFrame, order_col: str, shares: Sequence[tuple[str, float]], partitions: int = 64) -> DataFrame:
+    """Adds ``split``: rows in ``order_col`` order, the first floor(c1 * n) rows to the
+    first name, up to floor(c2 * n) to the second, and so on (cumulative shares; the last
+    name takes the rest). Range partitioning gives an order-preserving bucket, which is
+    checkpointed so that every use sees the same buckets."""
+    bucketed = df.repartitionByRange(partitions, order_col).withColumn("_b", F.spark_partition_id()).checkpoint()
+    ranked = bucketed_rank(bucketed.withColumn("_all", F.lit(0)), ["_all"], F.col("_b"), [F.col(order_col)], rank_col="_pos", total_col="_n")
+    cum = 0.0
+    expr = None
+    for name, share in shares[:-1]:
+        cum += share
+        cond = F.col("_pos") <= F.floor(F.col("_n") * F.lit(round(cum, 12)))
+        expr = F.when(cond, name) if expr is None else expr.when(cond, name)
+    expr = expr.otherwise(shares[-1][0]) if expr is not None else F.lit(shares[-1][0])
+    return ranked.withColumn("split", expr).drop("_b", "_all", "_pos", "_n")
