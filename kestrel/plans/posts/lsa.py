@@ -1,21 +1,19 @@
 """Latent semantic embeddings of posts and a comparison of embedding and TF-IDF search.
 
 The embedder is fitted once: a 5,000-term TF-IDF (unigrams, raw counts) and its
-uncentred truncated SVD to 128 dimensions, computed by MLlib's ``RowMatrix.computeSVD``
-with distributed matrix-vector products (only the 5,000 x 128 right singular vectors reach
-the driver). Documents are projected in Arrow batches with the broadcast basis.
+uncentred truncated SVD to 128 dimensions, computed by a randomized range finder with
+distributed passes (only 5,000 x 138 matrices reach the driver). Documents are projected in Arrow batches with the broadcast basis.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.mllib.linalg import Vectors as OldVectors
-from pyspark.mllib.linalg.distributed import RowMatrix
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
+from kestrel.operators.linalg import randomized_right_basis
 from kestrel.operators.similarity import blocked_top_k
 from kestrel.plans.posts import cleaned_posts, raw_posts
 from kestrel.plans.posts.retrieval import apply_tfidf, sparse_vectors, term_counts, tfidf
@@ -29,12 +27,7 @@ def fit_lsa(docs: DataFrame, text_col: str = "clean_text", terms: int = LSA_TERM
     """Fits the TF-IDF vocabulary and the SVD basis on ``docs`` (doc_id, text)."""
     postings, vocab = tfidf(docs, text_col, max_features=terms, sublinear=False, bigrams=False)
     n_terms = vocab.count()
-    rows = sparse_vectors(postings).rdd.map(lambda r: OldVectors.sparse(n_terms, list(r["indices"]), list(r["values"])))
-    k = max(1, min(dim, n_terms - 1))
-    svd = RowMatrix(rows, numCols=n_terms).computeSVD(k, computeU=False)
-    basis = svd.V.toArray()
-    if basis.shape[1] < dim:
-        basis = np.hstack([basis, np.zeros((basis.shape[0], dim - basis.shape[1]))])
+    basis = randomized_right_basis(sparse_vectors(postings), n_terms, dim)
     return vocab, basis
 
 

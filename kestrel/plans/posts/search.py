@@ -33,8 +33,8 @@ WORD = r"[\p{L}\p{Nd}_]{2,}"
 def raw_term_counts(docs: DataFrame, id_col: str) -> DataFrame:
     """(id, term, tf) of lower-cased raw text: word tokens of two or more letters, digits or
     underscores, and adjacent-token pairs."""
-    toks = F.regexp_extract_all(F.lower(F.col("text")), F.lit(f"({WORD})"), 1)
-    terms = docs.select(F.col(id_col).alias("id"), F.explode(unigrams_and_bigrams(toks)).alias("term"))
+    with_tokens = docs.select(F.col(id_col).alias("id"), F.regexp_extract_all(F.lower(F.col("text")), F.lit(f"({WORD})"), 1).alias("_toks"))
+    terms = with_tokens.select("id", F.explode(unigrams_and_bigrams(F.col("_toks"))).alias("term"))
     return terms.groupBy("id", "term").agg(F.count(F.lit(1)).alias("tf"))
 
 

@@ -103,3 +103,11 @@ def test_adf_rejects_unit_root_only_for_stationary_series():
     assert not forecast.adf_test(walk)["stationary"]
     assert forecast.adf_test(noise)["stationary"]
     assert forecast.adf_p_value(-10) < 0.001 and forecast.adf_p_value(1.0) > 0.9
+
+
+def test_moderation_job_law(spark, sf_dir):
+    from kestrel.plans.posts import moderation
+
+    row = moderation.post_moderation_job(spark, sf_dir).first()
+    assert row["f1"] >= 0.9
+    assert row["stage1_flagged"] + row["stage2_flagged"] <= row["n_test"]

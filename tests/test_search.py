@@ -64,3 +64,20 @@ def test_smote_laws(spark, sf_dir):
     minor_ids = set(labels[labels.label == minority]["id"])
     assert set(plan["base_post_id"]) <= minor_ids and set(plan["neighbour_post_id"]) <= minor_ids
     assert (plan["base_post_id"] != plan["neighbour_post_id"]).all()
+
+
+def test_randomized_basis_matches_exact_svd(spark):
+    import numpy as np
+
+    from kestrel.operators.linalg import randomized_right_basis
+
+    rng = np.random.default_rng(0)
+    # Made-up sparse rows with a clear low-rank structure plus noise.
+    dense = rng.normal(size=(300, 5)) @ rng.normal(size=(5, 40)) + 0.01 * rng.normal(size=(300, 40))
+    dense[dense < 0.3] = 0.0
+    rows = [([int(j) for j in np.nonzero(r)[0]], [float(v) for v in r[np.nonzero(r)[0]]]) for r in dense]
+    df = spark.createDataFrame(rows, "indices array<int>, values array<double>")
+    v = randomized_right_basis(df, 40, 4)
+    _, _, vt = np.linalg.svd(dense, full_matrices=False)
+    for i in range(4):
+        assert abs(abs(vt[i] @ v[:, i]) - 1) < 1e-6
