@@ -1,0 +1,217 @@
+"""A small convolutional image classifier in NumPy: two 3x3 convolutions (ReLU) each
+followed by 2x2 max pooling, a dense ReLU layer and a softmax output. Training uses the
+local-SGD rounds of ``kestrel.operators.models`` with Adam updates and early stopping on
+validation loss; scoring and feature extraction run in Arrow batches."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from numpy.lib.stride_tricks import sliding_window_view
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType
+
+from kestrel.operators import models as ML
+
+EPS = 1e-9
+
+
+def cnn_init(side: int = 28, filters: tuple[int, int] = (32, 64), dense: int = 128, classes: int = 10, seed: int = 42) -> dict[str, np.ndarray]:
+    rng = np.random.default_rng(seed)
+    s1 = (side - 2) // 2
+    s2 = (s1 - 2) // 2
+    flat = s2 * s2 * filters[1]
+
+    def glorot(shape, fan_in, fan_out):
+        lim = math.sqrt(6.0 / (fan_in + fan_out))
+        return rng.uniform(-lim, lim, size=shape)
+
+    return {
+        "K1": glorot((3, 3, 1, filters[0]), 9, 9 * filters[0]),
+        "c1": np.zeros(filters[0]),
+        "K2": glorot((3, 3, filters[0], filters[1]), 9 * filters[0], 9 * filters[1]),
+        "c2": np.zeros(filters[1]),
+        "W3": glorot((flat, dense), flat, dense),
+        "b3": np.zeros(dense),
+        "W4": glorot((dense, classes), dense, classes),
+        "b4": np.zeros(classes),
+    }
+
+
+def _conv(x: np.ndarray, k: np.ndarray, b: np.ndarray):
+    cols = sliding_window_view(x, (3, 3), axis=(1, 2))  # (B, Ho, Wo, Cin, 3, 3)
+    cols = cols.transpose(0, 1, 2, 4, 5, 3)
+    bsz, ho, wo = cols.shape[:3]
+    flat = cols.reshape(bsz * ho * wo, -1)
+    out = flat @ k.reshape(-1, k.shape[-1]) + b
+    return out.reshape(bsz, ho, wo, -1), flat
+
+
+def _pool(x: np.ndarray):
+    bsz, h, w, c = x.shape
+    hh, ww = h // 2, w // 2
+    crop = x[:, : hh * 2, : ww * 2, :].reshape(bsz, hh, 2, ww, 2, c)
+    out = crop.max(axis=(2, 4))
+    return out, crop
+
+
+def cnn_forward(p: dict[str, np.ndarray], x: np.ndarray, upto: str = "probs"):
+    """x: (batch, side, side, 1). Returns probabilities (or the dense activations when
+    ``upto='dense'``) and the cache for backprop."""
+    z1, cols1 = _conv(x, p["K1"], p["c1"])
+    a1 = np.maximum(z1, 0.0)
+    p1, crop1 = _pool(a1)
+    z2, cols2 = _conv(p1, p["K2"], p["c2"])
+    a2 = np.maximum(z2, 0.0)
+    p2, crop2 = _pool(a2)
+    flat = p2.reshape(len(x), -1)
+    z3 = flat @ p["W3"] + p["b3"]
+    a3 = np.maximum(z3, 0.0)
+    if upto == "dense":
+        return a3, None
+    logits = a3 @ p["W4"] + p["b4"]
+    logits = logits - logits.max(axis=1, keepdims=True)
+    e = np.exp(logits)
+    probs = e / e.sum(axis=1, keepdims=True)
+    return probs, (x, z1, cols1, a1, p1, crop1, z2, cols2, a2, p2, crop2, flat, z3, a3)
+
+
+def _pool_back(dout: np.ndarray, crop: np.ndarray, pooled: np.ndarray, shape) -> np.ndarray:
+    mask = crop == pooled[:, :, None, :, None, :]
+    first = np.cumsum(np.cumsum(mask, axis=2), axis=4)
+    mask = mask & (first == 1)
+    dcrop = mask * dout[:, :, None, :, None, :]
+    bsz, hh, _, ww, _, c = crop.shape
+    dx = np.zeros(shape)
+    dx[:, : hh * 2, : ww * 2, :] = dcrop.reshape(bsz, hh * 2, ww * 2, c)
+    return dx
+
+
+def _conv_back(dz: np.ndarray, cols: np.ndarray, k: np.ndarray, x_shape):
+    cout = k.shape[-1]
+    d2 = dz.reshape(-1, cout)
+    dk = (cols.T @ d2).reshape(k.shape)
+    db = d2.sum(axis=0)
+    dcols = (d2 @ k.reshape(-1, cout).T).reshape(dz.shape[0], dz.shape[1], dz.shape[2], 3, 3, k.shape[2])
+    dx = np.zeros(x_shape)
+    ho, wo = dz.shape[1], dz.shape[2]
+    for i in range(3):
+        for j in range(3):
+            dx[:, i : i + ho, j : j + wo, :] += dcols[:, :, :, i, j, :]
+    return dx, dk, db
+
+
+def cnn_grads(p: dict[str, np.ndarray], x: np.ndarray, y: np.ndarray):
+    probs, cache = cnn_forward(p, x)
+    x, z1, cols1, a1, p1, crop1, z2, cols2, a2, p2, crop2, flat, z3, a3 = cache
+    m = len(y)
+    loss = float(-np.mean(np.log(probs[np.arange(m), y] + EPS)))
+    d = probs.copy()
+    d[np.arange(m), y] -= 1.0
+    d /= m
+    g = {"W4": a3.T @ d, "b4": d.sum(axis=0)}
+    da3 = d @ p["W4"].T * (z3 > 0)
+    g["W3"] = flat.T @ da3
+    g["b3"] = da3.sum(axis=0)
+    dp2 = (da3 @ p["W3"].T).reshape(p2.shape)
+    da2 = _pool_back(dp2, crop2, p2, a2.shape) * (z2 > 0)
+    dp1, g["K2"], g["c2"] = _conv_back(da2, cols2, p["K2"], p1.shape)
+    da1 = _pool_back(dp1, crop1, p1, a1.shape) * (z1 > 0)
+    _, g["K1"], g["c1"] = _conv_back(da1, cols1, p["K1"], x.shape)
+    return loss, g
+
+
+class AdamSteps:
+    """An SGD step function with Adam moments that start empty in each task."""
+
+    def __init__(self, grads):
+        self.grads = grads
+        self.state: dict = {}
+
+    def __call__(self, params, x, y, lr):
+        loss, g = self.grads(params, x, y)
+        self.state["t"] = self.state.get("t", 0) + 1
+        t = self.state["t"]
+        for k, gk in g.items():
+            m = self.state.setdefault(("m", k), np.zeros_like(gk))
+            v = self.state.setdefault(("v", k), np.zeros_like(gk))
+            m[:] = 0.9 * m + 0.1 * gk
+            v[:] = 0.999 * v + 0.001 * gk * gk
+            params[k] -= lr * (m / (1 - 0.9**t)) / (np.sqrt(v / (1 - 0.999**t)) + 1e-7)
+        return loss
+
+
+def _images(frame: pd.DataFrame, side: int) -> np.ndarray:
+    return np.stack([np.asarray(v, dtype=float).reshape(side, side, 1) for v in frame["x"]])
+
+
+def _loss_sums(table: DataFrame, params: dict, side: int) -> tuple[float, int]:
+    sc = table.sparkSession.sparkContext
+    b = sc.broadcast(params)
+
+    def fn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total, n = 0.0, 0
+        for frame in batches:
+            if frame.empty:
+                continue
+            probs, _ = cnn_forward(b.value, _images(frame, side))
+            y = frame["y"].to_numpy(dtype=np.int64)
+            total += float(-np.log(probs[np.arange(len(y)), y] + EPS).sum())
+            n += len(y)
+        yield pd.DataFrame({"loss": [total], "n": [n]})
+
+    rows = table.mapInPandas(fn, "loss double, n long").collect()
+    b.unpersist()
+    return sum(r["loss"] for r in rows), sum(r["n"] for r in rows)
+
+
+def train_cnn(
+    train: DataFrame, validation: DataFrame, pixels: str, label: str, side: int = 28, epochs: int = 10,
+    batch: int = 128, lr: float = 0.005, patience: int = 2, seed: int = 42,
+) -> tuple[dict[str, np.ndarray], list[float]]:
+    """Trains the CNN one epoch per round, keeping the weights of the best validation loss
+    and stopping after ``patience`` epochs without improvement."""
+    cols = [F.col(pixels).alias("x"), F.col(label).cast("long").alias("y")]
+    table = ML.staged_training_table(train.select(*cols))
+    val = ML.staged_training_table(validation.select(*cols))
+    params = cnn_init(side, seed=seed)
+
+    def to_xy(frame: pd.DataFrame):
+        return _images(frame, side), frame["y"].to_numpy(dtype=np.int64)
+
+    sc = train.sparkSession.sparkContext
+    best, best_loss, since, history = params, math.inf, 0, []
+    for r in range(epochs):
+        b = sc.broadcast(params)
+        fn = ML.local_sgd(AdamSteps(cnn_grads), 1, batch, lr, seed, to_xy)(b, r)
+        results = table.mapInPandas(fn, "n long, weights array<double>, losses array<double>").collect()
+        b.unpersist()
+        total = sum(row["n"] for row in results)
+        params = ML._unflatten(params, sum(np.asarray(row["weights"]) * row["n"] for row in results) / total)
+        loss, n = _loss_sums(val, params, side)
+        val_loss = loss / max(n, 1)
+        history.append(val_loss)
+        if val_loss < best_loss - 1e-6:
+            best, best_loss, since = params, val_loss, 0
+        else:
+            since += 1
+            if since >= patience:
+                break
+    return best, history
+
+
+def cnn_output_udf(params: dict[str, np.ndarray], side: int = 28, upto: str = "probs"):
+    """A pandas UDF giving class probabilities (or dense activations) of flat pixel arrays."""
+    weights = {k: np.asarray(v) for k, v in params.items()}
+
+    @F.pandas_udf(ArrayType(DoubleType()))
+    def run(pixels: pd.Series) -> pd.Series:
+        x = np.stack([np.asarray(v, dtype=float).reshape(side, side, 1) for v in pixels])
+        out, _ = cnn_forward(weights, x, upto=upto)
+        return pd.Series([row.tolist() for row in out])
+
+    return run

@@ -1,0 +1,78 @@
+"""The digit network: training on scaled images with a seeded stratified split, test
+loss, accuracy and confusion counts; dense-layer features for every image; and a linear
+probe of post character images through the trained network."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from kestrel.functions.text import char_counts, char_image
+from kestrel.operators import conv as C
+from kestrel.operators import metrics as M
+from kestrel.operators import models as ML
+from kestrel.operators.metrics import confusion_matrix
+from kestrel.plans.digits import N_CLASSES, digit_pixel_scale, raw_digits
+from kestrel.plans.patients import stratified_split
+from kestrel.plans.posts import raw_posts
+
+
+def _split_digits(spark: SparkSession, data_dir: str) -> DataFrame:
+    valid = digit_pixel_scale(spark, data_dir).select("image_id", "label", "scaled")
+    split = stratified_split(valid, "label", seed=42, test_share=0.2, validation_share=0.1)
+    return split.checkpoint()
+
+
+def train_digit_network(spark: SparkSession, data_dir: str) -> tuple[dict, DataFrame]:
+    split = _split_digits(spark, data_dir)
+    params, _ = C.train_cnn(split.where(F.col("split") == "train"), split.where(F.col("split") == "validation"), "scaled", "label")
+    return params, split
+
+
+def digit_cnn_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten-class confusion counts on the test split with test accuracy and loss."""
+    params, split = train_digit_network(spark, data_dir)
+    test = split.where(F.col("split") == "test")
+    probs = test.withColumn("p", C.cnn_output_udf(params)(F.col("scaled")))
+    best = F.array_max("p")
+    scored = probs.select(
+        "label",
+        (F.array_position("p", best) - 1).cast("int").alias("predicted"),
+        (-F.log(F.element_at("p", F.col("label") + 1) + F.lit(C.EPS))).alias("nll"),
+    ).checkpoint()
+    summary = scored.agg(F.avg((F.col("label") == F.col("predicted")).cast("double")).alias("accuracy"), F.avg("nll").alias("loss")).first()
+    cm = confusion_matrix(scored.withColumn("g", F.lit(1)), ["g"], "label", "predicted", list(range(N_CLASSES)))
+    return cm.select(
+        F.col("actual").cast("int"), F.col("predicted").cast("int"), "count",
+        F.lit(summary["accuracy"]).cast("double").alias("accuracy"), F.lit(summary["loss"]).cast("double").alias("loss"),
+    )
+
+
+def digit_cnn_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 128 dense-layer activations of the trained network for every image with a full
+    pixel array (labelled or not)."""
+    params, _ = train_digit_network(spark, data_dir)
+    images = raw_digits(spark, data_dir).where(F.size("pixels") == F.col("height") * F.col("width"))
+    scaled = images.select("image_id", F.transform("pixels", lambda x: x / 255.0).alias("scaled"))
+    return scaled.select("image_id", C.cnn_output_udf(params, upto="dense")(F.col("scaled")).alias("features"))
+
+
+def text_image_probe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Character-share images of posts through the trained digit network's dense layer,
+    then a class-balanced logistic probe for harmful posts on a seeded 80/20 split."""
+    params, _ = train_digit_network(spark, data_dir)
+    posts = raw_posts(spark, data_dir).dropDuplicates(["post_id"])
+    counts = posts.select("post_id", "label", char_counts(F.col("text")).alias("_c"))
+    images = counts.select("post_id", "label", char_image(F.col("_c")).alias("pixels"))
+    feats = images.select("post_id", "label", C.cnn_output_udf(params, upto="dense")(F.col("pixels")).alias("f"))
+    cols = [f"f{i}" for i in range(128)]
+    wide = feats.select("post_id", "label", *[F.col("f")[i].alias(c) for i, c in enumerate(cols)])
+    split = stratified_split(wide, "label", seed=42, test_share=0.2, validation_share=0.0).checkpoint()
+    train = split.where(F.col("split") == "train")
+    weights = ML.class_weights(train, "label")
+    assembler, lr = ML.logistic_classifier(ML.with_weight(train, "label", weights), cols, "label", "weight")
+    scored = ML.score_probability(assembler, lr, split.where(F.col("split") == "test")).withColumn("g", F.lit(1))
+    m = M.binary_metrics(scored, ["g"], "label", "score").first()
+    rows = [(train.count(), m["n"], m["auc"], m["precision"], m["recall"], m["f1"])]
+    return spark.createDataFrame(rows, "train_rows bigint, test_rows bigint, probe_auc double, precision double, recall double, f1 double")
+

@@ -111,3 +111,29 @@ def test_moderation_job_law(spark, sf_dir):
     row = moderation.post_moderation_job(spark, sf_dir).first()
     assert row["f1"] >= 0.9
     assert row["stage1_flagged"] + row["stage2_flagged"] <= row["n_test"]
+
+
+def test_cnn_gradients_match_numeric():
+    from kestrel.operators import conv as C
+
+    rng = np.random.default_rng(0)
+    p = C.cnn_init(side=12, filters=(3, 4), dense=5, classes=3, seed=1)
+    x = rng.normal(size=(4, 12, 12, 1))
+    y = np.array([0, 2, 1, 2])
+    _, g = C.cnn_grads(p, x, y)
+
+    def loss():
+        return C.cnn_grads(p, x, y)[0]
+
+    for key in ["K1", "c1", "K2", "c2", "W3", "W4", "b4"]:
+        idx = tuple(rng.integers(0, s) for s in p[key].shape)
+        assert abs(_numeric_grad(loss, p, key, idx) - g[key][idx]) < 1e-6, key
+
+
+def test_digit_cnn_job_law(spark, sf_dir):
+    from kestrel.plans.digits import jobs as digit_jobs
+
+    out = digit_jobs.digit_cnn_job(spark, sf_dir).toPandas()
+    assert len(out) == 100 and out["accuracy"].iloc[0] >= 0.95
+    hits = out[out.actual == out.predicted]["count"].sum()
+    assert abs(hits / out["count"].sum() - out["accuracy"].iloc[0]) < 1e-12
