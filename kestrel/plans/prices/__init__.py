@@ -153,18 +153,21 @@ def price_return_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _minmax_by_train(df: DataFrame, cols: list[str], in_train) -> DataFrame:
     """Scales each column to [0, 1] by its min and max over training rows of the ticker
-    (range 0 counts as 1; later values are not clipped)."""
+    (range 0 counts as 1; later values are not clipped); keeps ``<col>_lo`` and
+    ``<col>_rng`` for mapping back."""
     whole = Window.partitionBy(*KEY)
     out = {}
     for c in cols:
-        lo = F.min(F.when(in_train, F.col(c))).over(whole)
+        out[f"{c}_lo"] = F.min(F.when(in_train, F.col(c))).over(whole)
         hi = F.max(F.when(in_train, F.col(c))).over(whole)
-        rng = hi - lo
-        out[f"{c}_s"] = (F.col(c) - lo) / F.when(rng == 0, F.lit(1.0)).otherwise(rng)
-    return df.withColumns(out)
+        rng = hi - F.col(f"{c}_lo")
+        out[f"{c}_rng"] = F.when(rng == 0, F.lit(1.0)).otherwise(rng)
+    df = df.withColumns({k: v for k, v in out.items() if k.endswith("_lo")})
+    df = df.withColumns({k: v for k, v in out.items() if k.endswith("_rng")})
+    return df.withColumns({f"{c}_s": (F.col(c) - F.col(f"{c}_lo")) / F.col(f"{c}_rng") for c in cols})
 
 
-def sequences(ind_with_volume: DataFrame, window: int = 20, train_share: float = 0.8) -> DataFrame:
+def sequences(ind_with_volume: DataFrame, window: int = 20, train_share: float = 0.8, keep_scale: bool = False) -> DataFrame:
     """Windows of the previous ``window`` rows of scaled [close, ret, volume], oldest first,
     with the next scaled close as target and a train/test flag by position."""
     s = ind_with_volume.where(F.col("close").isNotNull() & F.col("ret").isNotNull())
@@ -180,15 +183,20 @@ def sequences(ind_with_volume: DataFrame, window: int = 20, train_share: float =
         "window",
         F.col("close_s").alias("target"),
         F.when(F.col("t") < cut, "train").otherwise("test").alias("split"),
+        *(["close_lo", "close_rng"] if keep_scale else []),
     )
 
 
 def price_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """20-bar windows of scaled close, return and volume with the next scaled close."""
     bars = raw_bars(spark, data_dir)
+    return sequence_table(bars)
+
+
+def sequence_table(bars: DataFrame, keep_scale: bool = False) -> DataFrame:
     ind = indicators(bars)
     vol = latest_bar_per_date(bars).select("ticker", "date", "volume")
-    return sequences(ind.join(vol, ["ticker", "date"]))
+    return sequences(ind.join(vol, ["ticker", "date"]), keep_scale=keep_scale)
 
 
 def wma_backtest(bars: DataFrame, k: int = 5, train_share: float = 0.8) -> DataFrame:

@@ -1,0 +1,41 @@
+"""Next-day close forecasting with a stacked LSTM over 20-day windows, backtested per ticker
+against the weighted-average forecast."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from kestrel.operators import recurrent as R
+from kestrel.plans.prices import raw_bars, sequence_table, wma_backtest
+
+
+def lstm_backtest(bars: DataFrame, hidden: int = 32, epochs: int = 20) -> DataFrame:
+    """Per ticker: test windows, RMSE, MAE, MAPE and directional accuracy of the LSTM in
+    price units, beside the weighted-average backtest's RMSE and MAPE."""
+    seqs = sequence_table(bars, keep_scale=True).checkpoint()
+    params, _ = R.train_lstm(seqs.where(F.col("split") == "train"), "window", "target", hidden=hidden, epochs=epochs)
+    test = seqs.where(F.col("split") == "test").withColumn("pred_s", R.lstm_score_udf(params)(F.col("window")))
+    test = test.select(
+        "ticker", "date",
+        (F.col("target") * F.col("close_rng") + F.col("close_lo")).alias("actual"),
+        (F.col("pred_s") * F.col("close_rng") + F.col("close_lo")).alias("forecast"),
+    )
+    w = Window.partitionBy("ticker").orderBy("date")
+    same = (F.signum(F.col("forecast") - F.lag("forecast").over(w)) == F.signum(F.col("actual") - F.lag("actual").over(w))).cast("double")
+    e = F.col("actual") - F.col("forecast")
+    lstm = test.withColumn("_dir", same).groupBy("ticker").agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_targets"),
+        F.sqrt(F.avg(e * e)).alias("lstm_rmse"),
+        F.avg(F.abs(e)).alias("lstm_mae"),
+        (100 * F.avg(F.abs(e) / (F.abs(F.col("actual")) + 1e-8))).alias("lstm_mape"),
+        (100 * F.avg("_dir")).alias("lstm_directional_accuracy"),
+    )
+    wma = wma_backtest(bars).select("ticker", F.col("rmse").alias("wma_rmse"), F.col("mape").alias("wma_mape"))
+    out = lstm.join(wma, "ticker", "left")
+    return out.withColumn("better", F.when(F.col("lstm_rmse") < F.col("wma_rmse"), "lstm").otherwise("wma"))
+
+
+def price_lstm_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """LSTM next-day close forecast per ticker scored against the weighted average."""
+    return lstm_backtest(raw_bars(spark, data_dir))

@@ -137,3 +137,18 @@ def test_digit_cnn_job_law(spark, sf_dir):
     assert len(out) == 100 and out["accuracy"].iloc[0] >= 0.95
     hits = out[out.actual == out.predicted]["count"].sum()
     assert abs(hits / out["count"].sum() - out["accuracy"].iloc[0]) < 1e-12
+
+
+def test_lstm_gradients_match_numeric():
+    rng = np.random.default_rng(0)
+    p = R.lstm_init(3, hidden=4, layers=2, seed=1)
+    x = rng.normal(size=(5, 6, 3))
+    y = rng.normal(size=5)
+    _, g = R.lstm_grads(p, x, y)
+
+    def loss():
+        return R.lstm_grads(p, x, y)[0]
+
+    for key in ["Wx0", "Wh0", "b0", "Wx1", "Wh1", "b1", "Wo"]:
+        idx = tuple(rng.integers(0, s) for s in p[key].shape)
+        assert abs(_numeric_grad(loss, p, key, idx) - g[key][idx]) < 1e-6, key
