@@ -239,3 +239,24 @@ def sensor_audit_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-machine audit of raw readings."""
     return audit_readings(raw_readings(spark, data_dir))
 
+
+
+def fill_share(raw: DataFrame) -> DataFrame:
+    """Per machine and sensor: grid hours, hours with an observed reading, hours filled by
+    interpolation or carrying, and the filled share. Tells how much of the repaired hourly
+    table is measured rather than reconstructed."""
+    kept = first_arrivals(raw)
+    grid = T.time_grid(kept, KEY, "timestamp", "1 hour")
+    on_grid = grid.join(kept, ["machine_id", "timestamp"], "left")
+    long = on_grid.select("machine_id", F.inline(F.array(*[F.struct(F.lit(c).alias("sensor"), F.col(c).isNotNull().alias("seen")) for c in SENSORS])))
+    agg = long.groupBy("machine_id", "sensor").agg(F.count(F.lit(1)).alias("grid_hours"), F.count_if("seen").alias("observed_hours"))
+    return agg.select(
+        "machine_id", "sensor", F.col("grid_hours").cast("bigint"), F.col("observed_hours").cast("bigint"),
+        (F.col("grid_hours") - F.col("observed_hours")).cast("bigint").alias("filled_hours"),
+        ((F.col("grid_hours") - F.col("observed_hours")) / F.col("grid_hours")).alias("filled_share"),
+    )
+
+
+def sensor_fill_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observed versus reconstructed hours of every machine and sensor on the hourly grid."""
+    return fill_share(raw_readings(spark, data_dir))

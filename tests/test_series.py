@@ -11,6 +11,7 @@ SENSOR_QUERIES = [
     "sensor_time_split_summary",
     "sensor_best_single_rule",
     "sensor_audit_report",
+    "sensor_fill_share",
 ]
 SALES_QUERIES = [
     "sales_series_repair",
