@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from kestrel.functions.columns import coerce_decimal, encode_gender, outside, relu, sigmoid
 from kestrel.operators import cleaning as C
+from kestrel.operators.quantiles import exact_percentiles
 from kestrel.operators.ranking import bucketed_rank, hash_bucket, seeded_hash
 from kestrel.sources.tables import read_table
 
@@ -79,8 +80,8 @@ def _stack(rows: list[tuple[str, str, str, Column]]) -> list[Column]:
 
 def audit_report(raw: DataFrame) -> DataFrame:
     """One row per (check, column, item): size, missing values, duplicates, range
-    violations, distinct categories, label counts and numeric summaries. All column
-    statistics come from one aggregation pass."""
+    violations, distinct categories, label counts and numeric summaries. Column statistics
+    come from one aggregation pass; quartiles from distributed exact percentiles."""
     df = with_numeric_bmi(raw)
     n = F.count(F.lit(1))
     stats = [("rows", "*", "", n), ("columns", "*", "", F.lit(len(df.columns)))]
@@ -93,15 +94,11 @@ def audit_report(raw: DataFrame) -> DataFrame:
         stats.append(("distinct", c, "", F.count_distinct(c)))
     for c in NUMERIC_COLUMNS:
         col = F.col(c).cast("double")
-        q = F.percentile(col, [0.25, 0.5, 0.75])
         stats += [
             ("count", c, "", F.count(col)),
             ("mean", c, "", F.avg(col)),
             ("std", c, "", F.stddev_samp(col)),
             ("min", c, "", F.min(col)),
-            ("p25", c, "", q[0]),
-            ("p50", c, "", q[1]),
-            ("p75", c, "", q[2]),
             ("max", c, "", F.max(col)),
         ]
     long = df.agg(F.array(*_stack(stats)).alias("r")).select(F.inline("r"))
@@ -120,7 +117,12 @@ def audit_report(raw: DataFrame) -> DataFrame:
         F.coalesce(F.col(LABEL).cast("string"), F.lit("null")).alias("item"),
         F.col("value").cast("double"),
     )
-    return long.select("check", "column", "item", "value").unionByName(dups).unionByName(classes)
+    numeric = df.select(F.inline(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("x")) for c in NUMERIC_COLUMNS])))
+    names = F.array(F.lit("p25"), F.lit("p50"), F.lit("p75"))
+    quartiles = exact_percentiles(numeric, ["column"], "x", [0.25, 0.5, 0.75]).select(
+        F.element_at(names, F.col("p_index") + 1).alias("check"), "column", F.lit("").alias("item"), "value"
+    )
+    return long.select("check", "column", "item", "value").unionByName(dups).unionByName(classes).unionByName(quartiles)
 
 
 def patient_audit_report(spark: SparkSession, data_dir: str) -> DataFrame:

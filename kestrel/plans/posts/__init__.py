@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kestrel.functions.text import char_counts, char_image, clean_text
+from kestrel.operators.quantiles import percentile_columns
 from kestrel.sources.tables import read_table
 
 LABEL_COLUMNS = ["hate_speech", "spam", "label"]
@@ -55,10 +56,11 @@ def post_top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def box_stats(df: DataFrame, group: str, value: str) -> DataFrame:
     """Quartiles, IQR, whiskers at the furthest values within 1.5 IQR, and outlier counts per
-    group. Quartiles come from one exact percentile aggregate; whiskers from a second pass
-    over the rows joined to the per-group statistics."""
-    q = df.groupBy(group).agg(F.percentile(F.col(value).cast("double"), [0.25, 0.5, 0.75]).alias("_q"), F.count(F.lit(1)).alias("n"))
-    q = q.select(group, "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"))
+    group. Quartiles are exact percentiles from distributed ranks; whiskers come from a
+    second pass over the rows joined to the per-group statistics."""
+    sizes = df.groupBy(group).agg(F.count(F.lit(1)).alias("n"))
+    qs = percentile_columns(df, [group], value, [0.25, 0.5, 0.75], ["q1", "median", "q3"]).drop("n")
+    q = sizes.join(qs, group, "left")
     q = q.withColumn("iqr", F.col("q3") - F.col("q1"))
     v = F.col(value).cast("double")
     j = df.select(group, v.alias("_v")).join(q, group)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kestrel.operators import timeseries as T
+from kestrel.operators.quantiles import exact_percentiles
 from kestrel.operators.ranking import bucketed_rank
 from kestrel.sources.tables import nan_to_null, read_table
 
@@ -137,10 +138,13 @@ def sensor_time_split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def best_single_rule(rows: DataFrame, sensors: list[str] = SENSORS, percentiles=range(50, 99, 2)) -> DataFrame:
     """Cost of the alarm rule ``value >= p-th percentile`` for every sensor and percentile;
     ``best`` marks the cheapest (ties: lower sensor name, then lower percentile). Cut points
-    come from one exact percentile aggregate per sensor; every rule is then scored in a
-    single pass over the rows."""
+    are exact percentiles computed by distributed ranks (125 numbers collected); every
+    rule is then scored in a single pass over the rows."""
     ps = list(percentiles)
-    cuts_row = rows.agg(*[F.percentile(F.col(c), [p / 100 for p in ps]).alias(c) for c in sensors]).first()
+    long = rows.select(F.inline(F.array(*[F.struct(F.lit(c).alias("sensor"), F.col(c).alias("x")) for c in sensors])))
+    found = exact_percentiles(long, ["sensor"], "x", [p / 100 for p in ps]).collect()
+    cut_of = {(r["sensor"], r["p_index"]): r["value"] for r in found}
+    cuts_row = {c: ([cut_of[(c, i)] for i in range(len(ps))] if (c, 0) in cut_of else None) for c in sensors}
     cols = []
     for c in sensors:
         for p, cut in zip(ps, cuts_row[c] if cuts_row[c] is not None else [None] * len(ps)):
