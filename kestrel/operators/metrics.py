@@ -2,8 +2,9 @@
 
 Every rank-based metric is computed from one aggregated table with a row per group and
 distinct score (positive and negative counts). Rows are collapsed with a partial
-aggregate before any shuffle, so the cost of the windows that follow depends on the
-number of distinct scores per group, not on the number of scored rows.
+aggregate before any shuffle; the running counts over scores are bucketed prefix sums,
+so neither the number of rows nor the number of distinct scores of a group puts the
+group into a single task.
 """
 
 from __future__ import annotations
@@ -13,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kestrel.operators.ranking import bucketed_running_sums
+
 EPS = 1e-9
 
 
@@ -44,16 +47,11 @@ def score_counts(df: DataFrame, keys: Sequence[str], label: str = "label", score
 
 def cumulative_counts(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Adds running ``cum_pos``/``cum_neg`` (rows scoring at or above each distinct score)
-    and group totals ``P``/``N``."""
-    desc = Window.partitionBy(*keys).orderBy(F.col("score").desc()).rowsBetween(Window.unboundedPreceding, 0)
-    whole = Window.partitionBy(*keys)
-    return counts.select(
-        "*",
-        F.sum("pos").over(desc).alias("cum_pos"),
-        F.sum("neg").over(desc).alias("cum_neg"),
-        F.sum("pos").over(whole).alias("n_pos"),
-        F.sum("neg").over(whole).alias("n_neg"),
-    )
+    and group totals ``n_pos``/``n_neg``. The running sums are bucketed prefix sums, so a
+    group with very many distinct scores is still spread over many tasks."""
+    running = bucketed_running_sums(counts, keys, "score", ["pos", "neg"], descending=True)
+    totals = counts.groupBy(*keys).agg(F.sum("pos").alias("n_pos"), F.sum("neg").alias("n_neg"))
+    return running.join(totals, list(keys))
 
 
 def binary_metrics(

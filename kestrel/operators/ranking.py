@@ -70,3 +70,26 @@ def ordered_split(df: DataFrame, order_col: str, shares: Sequence[tuple[str, flo
         expr = F.when(cond, name) if expr is None else expr.when(cond, name)
     expr = expr.otherwise(shares[-1][0]) if expr is not None else F.lit(shares[-1][0])
     return ranked.withColumn("split", expr).drop("_b", "_all", "_pos", "_n")
+
+
+def bucketed_running_sums(
+    df: DataFrame, keys: Sequence[str], order_col: str, cols: Sequence[str], descending: bool = True, buckets: int = 256
+) -> DataFrame:
+    """Adds ``cum_<col>``: the sum of ``col`` over rows of the group at or before each row in
+    ``order_col`` order (rows must be unique in ``order_col`` within a group). Approximate
+    quantiles of each group give ordered buckets; bucket totals give offsets from a small
+    table; running sums run inside (group, bucket) partitions, so no window holds a whole
+    group."""
+    keys = list(keys)
+    cuts = [i / buckets for i in range(1, buckets)]
+    bounds = df.groupBy(*keys).agg(F.percentile_approx(order_col, cuts, 10_000).alias("_bounds"))
+    b = F.size(F.filter(F.col("_bounds"), lambda x: x < F.col(order_col)))
+    with_b = df.join(bounds, keys).withColumn("_bk", -b if descending else b).drop("_bounds")
+    totals = with_b.groupBy(*keys, "_bk").agg(*[F.sum(c).alias(f"_t_{c}") for c in cols])
+    w_off = Window.partitionBy(*keys).orderBy("_bk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*keys, "_bk", *[F.coalesce(F.sum(f"_t_{c}").over(w_off), F.lit(0)).alias(f"_o_{c}") for c in cols])
+    order = F.col(order_col).desc() if descending else F.col(order_col).asc()
+    w_in = Window.partitionBy(*keys, "_bk").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    joined = with_b.join(offsets, [*keys, "_bk"])
+    out = joined.select("*", *[(F.col(f"_o_{c}") + F.sum(c).over(w_in)).alias(f"cum_{c}") for c in cols])
+    return out.drop("_bk", *[f"_o_{c}" for c in cols])
