@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kestrel.session import materialize
+
 HASH_BUCKET_SHIFT = 52  # 4,096 buckets over the signed 64-bit hash range
 
 
@@ -60,7 +62,7 @@ def ordered_split(df: DataFrame, order_col: str, shares: Sequence[tuple[str, flo
     first name, up to floor(c2 * n) to the second, and so on (cumulative shares; the last
     name takes the rest). Range partitioning gives an order-preserving bucket, which is
     checkpointed so that every use sees the same buckets."""
-    bucketed = df.repartitionByRange(partitions, order_col).withColumn("_b", F.spark_partition_id()).checkpoint()
+    bucketed = df.repartitionByRange(partitions, order_col).withColumn("_b", F.spark_partition_id()).transform(materialize)
     ranked = bucketed_rank(bucketed.withColumn("_all", F.lit(0)), ["_all"], F.col("_b"), [F.col(order_col)], rank_col="_pos", total_col="_n")
     cum = 0.0
     expr = None
@@ -76,15 +78,18 @@ def bucketed_running_sums(
     df: DataFrame, keys: Sequence[str], order_col: str, cols: Sequence[str], descending: bool = True, buckets: int = 256
 ) -> DataFrame:
     """Adds ``cum_<col>``: the sum of ``col`` over rows of the group at or before each row in
-    ``order_col`` order (rows must be unique in ``order_col`` within a group). Approximate
-    quantiles of each group give ordered buckets; bucket totals give offsets from a small
+    ``order_col`` order (rows must be unique in ``order_col`` within a group). Equal-width
+    buckets between the group's approximate 1st and 99th percentiles give ordered buckets
+    (values outside go to the end buckets); bucket totals give offsets from a small
     table; running sums run inside (group, bucket) partitions, so no window holds a whole
     group."""
     keys = list(keys)
-    cuts = [i / buckets for i in range(1, buckets)]
-    bounds = df.groupBy(*keys).agg(F.percentile_approx(order_col, cuts, 10_000).alias("_bounds"))
-    b = F.size(F.filter(F.col("_bounds"), lambda x: x < F.col(order_col)))
-    with_b = df.join(bounds, keys).withColumn("_bk", -b if descending else b).drop("_bounds")
+    bounds = df.groupBy(*keys).agg(F.percentile_approx(order_col, [0.01, 0.99], 10_000).alias("_bounds"))
+    bounds = bounds.select(*keys, F.col("_bounds")[0].alias("_blo"), F.col("_bounds")[1].alias("_bhi"))
+    v, lo, hi = F.col(order_col), F.col("_blo"), F.col("_bhi")
+    inside = F.width_bucket(v, lo, hi, F.lit(buckets - 2))
+    b = F.when(lo >= hi, F.when(v < lo, 0).when(v > hi, 2).otherwise(1)).otherwise(inside)
+    with_b = df.join(bounds, keys).withColumn("_bk", -b if descending else b).drop("_blo", "_bhi")
     totals = with_b.groupBy(*keys, "_bk").agg(*[F.sum(c).alias(f"_t_{c}") for c in cols])
     w_off = Window.partitionBy(*keys).orderBy("_bk").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*keys, "_bk", *[F.coalesce(F.sum(f"_t_{c}").over(w_off), F.lit(0)).alias(f"_o_{c}") for c in cols])

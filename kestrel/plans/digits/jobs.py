@@ -7,6 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kestrel.session import materialize
 from kestrel.functions.text import char_counts, char_image
 from kestrel.operators import conv as C
 from kestrel.operators import metrics as M
@@ -20,7 +21,7 @@ from kestrel.plans.posts import raw_posts
 def _split_digits(spark: SparkSession, data_dir: str) -> DataFrame:
     valid = digit_pixel_scale(spark, data_dir).select("image_id", "label", "scaled")
     split = stratified_split(valid, "label", seed=42, test_share=0.2, validation_share=0.1)
-    return split.checkpoint()
+    return split.transform(materialize)
 
 
 def train_digit_network(spark: SparkSession, data_dir: str) -> tuple[dict, DataFrame]:
@@ -39,7 +40,7 @@ def digit_cnn_job(spark: SparkSession, data_dir: str) -> DataFrame:
         "label",
         (F.array_position("p", best) - 1).cast("int").alias("predicted"),
         (-F.log(F.element_at("p", F.col("label") + 1) + F.lit(C.EPS))).alias("nll"),
-    ).checkpoint()
+    ).transform(materialize)
     summary = scored.agg(F.avg((F.col("label") == F.col("predicted")).cast("double")).alias("accuracy"), F.avg("nll").alias("loss")).first()
     cm = confusion_matrix(scored.withColumn("g", F.lit(1)), ["g"], "label", "predicted", list(range(N_CLASSES)))
     return cm.select(
@@ -67,7 +68,7 @@ def text_image_probe(spark: SparkSession, data_dir: str) -> DataFrame:
     feats = images.select("post_id", "label", C.cnn_output_udf(params, upto="dense")(F.col("pixels")).alias("f"))
     cols = [f"f{i}" for i in range(128)]
     wide = feats.select("post_id", "label", *[F.col("f")[i].alias(c) for i, c in enumerate(cols)])
-    split = stratified_split(wide, "label", seed=42, test_share=0.2, validation_share=0.0).checkpoint()
+    split = stratified_split(wide, "label", seed=42, test_share=0.2, validation_share=0.0).transform(materialize)
     train = split.where(F.col("split") == "train")
     weights = ML.class_weights(train, "label")
     assembler, lr = ML.logistic_classifier(ML.with_weight(train, "label", weights), cols, "label", "weight")

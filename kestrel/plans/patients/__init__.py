@@ -46,12 +46,14 @@ def with_numeric_bmi(df: DataFrame) -> DataFrame:
     return df.withColumn("bmi", coerce_decimal(F.col("bmi")))
 
 
-def clean_admissions(raw: DataFrame) -> DataFrame:
+def clean_admissions(raw: DataFrame, fills: dict | None = None) -> DataFrame:
     """The cleaning rules applied to raw admission rows; medians and modes are fitted on the
-    deduplicated rows, before rows with an invalid label are dropped."""
+    deduplicated rows, before rows with an invalid label are dropped (or taken from
+    ``fills`` when already fitted)."""
     deduped = C.dedup_rows(raw)
     ranged = C.apply_ranges(with_numeric_bmi(deduped), RANGES)
-    fills = C.fit_medians_and_modes(ranged, MEDIAN_COLUMNS, MODE_COLUMNS)
+    if fills is None:
+        fills = C.fit_medians_and_modes(ranged, MEDIAN_COLUMNS, MODE_COLUMNS)
     filled = C.fill_values(ranged, fills)
     encoded = filled.withColumn("gender", encode_gender(F.col("gender")))
     return encoded.where(F.col(LABEL).isin(0, 1)).select(*COLUMNS)
@@ -159,7 +161,7 @@ def cleaning_report(raw: DataFrame) -> DataFrame:
     counts.append(("filter_label", "*", "rows_dropped", F.count_if(~F.coalesce(F.col(LABEL).isin(0, 1), F.lit(False)))))
     packed = [F.struct(F.lit(s).alias("step"), F.lit(c).alias("column"), F.lit(m).alias("metric"), v.cast("bigint").alias("value")) for s, c, m, v in counts]
     steps = deduped.agg(F.array(*packed).alias("r")).select(F.inline("r")).where(F.col("value") != 0)
-    final = clean_admissions(raw)
+    final = clean_admissions(raw, fills)
     after = C.null_counts(final)
 
     def nulls(frame: DataFrame, step: str) -> DataFrame:

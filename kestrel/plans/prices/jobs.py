@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from kestrel.session import materialize
 from kestrel.operators import recurrent as R
 from kestrel.plans.prices import raw_bars, sequence_table, wma_backtest
 
@@ -13,7 +14,7 @@ from kestrel.plans.prices import raw_bars, sequence_table, wma_backtest
 def lstm_backtest(bars: DataFrame, hidden: int = 32, epochs: int = 20) -> DataFrame:
     """Per ticker: test windows, RMSE, MAE, MAPE and directional accuracy of the LSTM in
     price units, beside the weighted-average backtest's RMSE and MAPE."""
-    seqs = sequence_table(bars, keep_scale=True).checkpoint()
+    seqs = sequence_table(bars, keep_scale=True).transform(materialize)
     params, _ = R.train_lstm(seqs.where(F.col("split") == "train"), "window", "target", hidden=hidden, epochs=epochs)
     test = seqs.where(F.col("split") == "test").withColumn("pred_s", R.lstm_score_udf(params)(F.col("window")))
     test = test.select(

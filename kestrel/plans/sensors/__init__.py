@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from kestrel.session import materialize
 from kestrel.operators import timeseries as T
 from kestrel.operators.quantiles import exact_percentiles
 from kestrel.operators.ranking import bucketed_rank
@@ -177,7 +178,7 @@ def best_single_rule(rows: DataFrame, sensors: list[str] = SENSORS, percentiles=
 def sensor_best_single_rule(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cheapest one-sensor percentile alarm on the test hours."""
     test = time_split(sensor_hourly_clean(spark, data_dir)).where(F.col("split") == "test")
-    return best_single_rule(test)
+    return best_single_rule(test.transform(materialize))
 
 
 def _gaps(distinct_ts: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -60,3 +60,13 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     if not base:
         raise RuntimeError(f"{CHECKPOINT_CONF} is not set; jobs need a shared folder for intermediate tables")
     return os.path.join(base, f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Writes ``df`` once as parquet under the shared checkpoint folder and reads it back,
+    cutting the lineage with a single computation (a reliable checkpoint without a prior
+    cache would compute the plan twice). Use with ``df.transform(materialize)``."""
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
