@@ -4,9 +4,9 @@ Tokens are lower-cased words and one end mark per text. Word counts cover the wh
 corpus. The most frequent words have learnt representations; the others fall into classes by
 count, within which a word's share follows its count, and words never seen form one class.
 
-The counts are too many for one machine, so texts are dealt into blocks of bounded size and
-each block gets the counts of its own words. Each block then trains the network on a fixed
-share of its passages, and the blocks' weights are averaged after each round.
+The counts are too many for one machine, so texts are numbered in blocks of bounded size, with
+a vocabulary each, and a block gets the counts of its own words only. Tasks train the network
+on a fixed share of their passages, and their weights are averaged after each round.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark import Broadcast
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,12 +24,12 @@ from kestrel.llm.text import encode, word_hashes
 from kestrel.session import materialize
 from kestrel.sources.tables import read_table
 
-BLOCK_BYTES = 24_000_000
+BLOCK_BYTES = 24_000_000  # of text, after which a task begins a new block
 WORDS = 48 * CLASS_WORDS  # words with their own representation, the end mark included
 COUNT_CLASSES = 48  # class k holds counts of k binary digits
 PASSAGE = 128  # tokens in a training passage
+SHARE = 4  # one passage in so many is trained on
 ROUNDS = 3
-SHARE = 12  # one passage in so many is trained on in each round
 END = 0  # stands for the end mark among word hashes
 
 
@@ -39,12 +39,35 @@ def _tokens(texts: pd.Series) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(parts).view(np.int64), np.array([len(p) for p in parts])
 
 
-def _count_block(block: pd.DataFrame) -> pd.DataFrame:
-    """Every word of a block with its count in the training texts, which may be 0."""
-    tokens, lengths = _tokens(block["text"])
-    codes, words = pd.factorize(tokens)
-    counts = np.bincount(codes, weights=np.repeat(block["training"].to_numpy(dtype=float), lengths), minlength=len(words))
-    return pd.DataFrame({"block": block["block"].iloc[0], "word": words, "n": counts.astype(np.int64)})
+def number_words(docs: DataFrame) -> DataFrame:
+    """Texts as codes into their block's vocabulary, and one row per block with the vocabulary
+    itself: word hashes and their counts in the training texts, which may be 0."""
+
+    def block_rows(rows: pd.DataFrame, block: int) -> Iterator[pd.DataFrame]:
+        tokens, lengths = _tokens(rows["text"])
+        codes, words = pd.factorize(tokens)
+        counts = np.bincount(codes, weights=np.repeat(rows["training"].to_numpy(dtype=float), lengths), minlength=len(words))
+        texts = pd.DataFrame({"doc_id": rows["doc_id"], "training": rows["training"], "codes": np.split(codes.astype(np.int32), np.cumsum(lengths)[:-1])})
+        yield texts.assign(block=block, words=None, counts=None)[COLUMNS]
+        yield pd.DataFrame({"doc_id": [None], "training": [None], "codes": [None], "block": [block], "words": [words], "counts": [counts.astype(np.int64)]})[COLUMNS]
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # A repeated task numbers its blocks as before, so its output stays consistent.
+        block, held, size = TaskContext.get().partitionId() << 24, [], 0
+        for batch in batches:
+            held.append(batch)
+            size += int(batch["text"].str.len().sum())
+            if size >= BLOCK_BYTES:
+                yield from block_rows(pd.concat(held), block)
+                block, held, size = block + 1, [], 0
+        if sum(map(len, held)):
+            yield from block_rows(pd.concat(held), block)
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.mapInPandas(run, f"block long, doc_id {kind}, training boolean, codes array<int>, words array<long>, counts array<long>")
+
+
+COLUMNS = ["block", "doc_id", "training", "codes", "words", "counts"]
 
 
 def _digits(counts: np.ndarray) -> np.ndarray:
@@ -52,26 +75,34 @@ def _digits(counts: np.ndarray) -> np.ndarray:
     return np.frexp(counts.astype(float))[1] * (counts > 0)
 
 
-def _encode_block(block: pd.DataFrame, counts: pd.DataFrame, head: pd.Series, shares: np.ndarray, total: int, types: int) -> pd.DataFrame:
-    """Ids of each text, its share inside the count classes, its base score, and the ids its
-    words would have had if they had been left out of the counts (for training)."""
-    tokens, lengths = _tokens(block["text"])
-    codes, words = pd.factorize(tokens)
-    known = pd.Series(counts["total"].to_numpy(), index=counts["word"].to_numpy()).reindex(words).to_numpy()
-    own = head.reindex(words, fill_value=-1).to_numpy()
+def _practice(ids: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """Inputs and targets of a text's share of training passages, one pair after the other. The
+    short rest of a text is filled up with its own beginning, after its end mark."""
+    before = np.concatenate([[END], ids[:-1]])
+    first = int(ids[:PASSAGE].sum()) % SHARE
+    spans = [slice(k, k + PASSAGE) for k in range(first * PASSAGE, len(ids), SHARE * PASSAGE)]
+    return np.concatenate([np.resize(x[s], PASSAGE) for s in spans for x in (before, targets)] or [ids[:0]]).astype(np.int16)
+
+
+def _encode_block(texts: pd.DataFrame, known: np.ndarray, own: np.ndarray, shares: np.ndarray, total: int, types: int) -> pd.DataFrame:
+    """Ids of each text, its log-share inside the count classes, its base score and its training
+    passages. ``known`` has the count and ``own`` the id, or -1, of each word of the block."""
+    codes, lengths = np.concatenate(texts["codes"].to_numpy()), texts["codes"].str.len().to_numpy()
+    ends = np.cumsum(lengths)
+    starts = ends - lengths
     ids = np.where(own >= 0, own, WORDS + _digits(known))
-    without = np.where(own >= 0, own, WORDS + _digits(np.maximum(known - 1, 0)))
+    # In training a word is met as if this text had not been counted yet.
+    unmet = np.where(own >= 0, own, WORDS + _digits(np.maximum(known - 1, 0)))
     inside = np.where(own >= 0, 0.0, np.log10((known + 1) / shares[_digits(known)]))
     base = np.log10((known + 1) / (total + types + 1))
-    ends = np.cumsum(lengths)
-    starts = ends - lengths
+    rows = np.split(ids[codes].astype(np.int16), ends[:-1])
+    practice = [_practice(r, unmet[c]) if t else None for r, c, t in zip(rows, texts["codes"], texts["training"])]
     return pd.DataFrame(
         {
-            "doc_id": block["doc_id"],
-            "training": block["training"],
-            "block": block["block"],
-            "ids": np.split(ids[codes].astype(np.int16), ends[:-1]),
-            "without": [w if t else None for w, t in zip(np.split(without[codes].astype(np.int16), ends[:-1]), block["training"])],
+            "doc_id": texts["doc_id"].to_numpy(),
+            "training": texts["training"].to_numpy(),
+            "ids": rows,
+            "practice": practice,
             "inside": np.add.reduceat(inside[codes], starts),
             "base_score": np.add.reduceat(base[codes], starts),
             "n_known": np.add.reduceat((known > 0)[codes].astype(np.int64), starts),
@@ -80,22 +111,6 @@ def _encode_block(block: pd.DataFrame, counts: pd.DataFrame, head: pd.Series, sh
     )
 
 
-def _passages(rows: pd.DataFrame, turn: int) -> tuple[np.ndarray, np.ndarray]:
-    """Inputs and targets of this round's share of the training passages. The short rest of a
-    text is filled up with the text's own beginning, after its end mark."""
-    inputs, targets = [], []
-    for ids, without in zip(rows["ids"], rows["without"]):
-        before = np.concatenate([[END], ids[:-1]])
-        draw = int(ids[: PASSAGE // 4].sum()) + turn
-        for k in range(0, len(ids), PASSAGE):
-            if (draw + k // PASSAGE) % SHARE == 0:
-                inputs.append(np.resize(before[k : k + PASSAGE], PASSAGE))
-                targets.append(np.resize(without[k : k + PASSAGE], PASSAGE))
-    if not inputs:
-        return np.empty((0, PASSAGE), dtype=np.int64), np.empty((0, PASSAGE), dtype=np.int64)
-    return np.stack(inputs).astype(np.int64), np.stack(targets).astype(np.int64)
-
-
 def _pack(weights: Weights) -> bytes:
     return np.concatenate([w.ravel() for w in weights.values()]).astype(np.float32).tobytes()
 
@@ -105,15 +120,19 @@ def _unpack(data: np.ndarray, like: Weights) -> Weights:
     return {k: part.reshape(like[k].shape) for k, part in zip(like, np.split(data, edges))}
 
 
-def _local_training(weights: Broadcast, turn: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
-    """Trains a copy of the weights on one block's passages of this round."""
+def _local_training(weights: Broadcast, turn: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """Trains a copy of the weights on a task's passages of this round."""
 
-    def run(rows: pd.DataFrame) -> pd.DataFrame:
-        inputs, targets = _passages(rows, turn)
-        if not len(inputs):
-            return pd.DataFrame({"slot": [], "passages": [], "weights": []})
-        trained = train(weights.value, inputs, targets, seed=turn)
-        return pd.DataFrame({"slot": [int(rows["block"].iloc[0]) % 8], "passages": [float(len(inputs))], "weights": [_pack(trained)]})
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        trained, passages = weights.value, 0
+        for batch in batches:
+            found = [p for p in batch["practice"] if p is not None]
+            pairs = np.concatenate([*found, np.empty(0, dtype=np.int16)]).reshape(-1, 2, PASSAGE)[turn::ROUNDS].astype(np.int64)
+            if len(pairs):
+                trained = train(trained, pairs[:, 0], pairs[:, 1], seed=turn)
+                passages += len(pairs)
+        if passages:
+            yield pd.DataFrame({"passages": [float(passages)], "weights": [_pack(trained)]})
 
     return run
 
@@ -127,14 +146,13 @@ def _average(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"passages": [passages], "weights": [(total / passages).astype(np.float32).tobytes()]})
 
 
-def train_rounds(encoded: DataFrame, weights: Weights) -> Weights:
-    """Rounds of local training per block with averaged weights in between. Averages are taken
+def train_rounds(practice: DataFrame, weights: Weights) -> Weights:
+    """Rounds of local training per task with averaged weights in between. Averages are taken
     over a few streams first, so the driver gets a fixed number of weight vectors."""
-    rows = encoded.where("training").select("block", "ids", "without")
+    kind = "passages double, weights binary"
     for turn in range(ROUNDS):
-        local = _local_training(encoded.sparkSession.sparkContext.broadcast(weights), turn)
-        trained = rows.groupBy("block").applyInPandas(local, "slot int, passages double, weights binary")
-        parts = trained.repartition(8, "slot").select("passages", "weights").mapInPandas(_average, "passages double, weights binary").collect()
+        local = _local_training(practice.sparkSession.sparkContext.broadcast(weights), turn)
+        parts = practice.mapInPandas(local, kind).repartition(8).mapInPandas(_average, kind).collect()
         if parts:
             n = sum(p.passages for p in parts)
             mean = sum(np.frombuffer(p.weights, dtype=np.float32).astype(float) * (p.passages / n) for p in parts)
@@ -150,17 +168,14 @@ def text_log_probabilities(docs: DataFrame, training: Column) -> DataFrame:
     empty texts consist of the end mark. Repeated rows are texts like others. Without training
     rows every word is unseen, and the network keeps its initial weights."""
     spark = docs.sparkSession
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = -(-size // BLOCK_BYTES) or 1
-    block = F.pmod(F.xxhash64(F.col("doc_id").cast("string")), F.lit(blocks)).cast("int")
-    dealt = docs.select("doc_id", "text", F.coalesce(training, F.lit(False)).alias("training"), block.alias("block"))
-    found = dealt.groupBy("block").applyInPandas(_count_block, "block int, word long, n long").transform(materialize, "words")
-    totals = found.groupBy("word").agg(F.sum("n").alias("total"))
-    digits = F.when(F.col("total") > 0, F.length(F.bin("total"))).otherwise(0)
-    seen = totals.where("total > 0").transform(materialize, "totals")
+    numbered = number_words(docs.select("doc_id", "text", F.coalesce(training, F.lit(False)).alias("training"))).transform(materialize, "numbered")
+    texts = numbered.where("words is null").select("block", "doc_id", "training", "codes")
+    found = numbered.where("words is not null").select("block", F.posexplode(F.arrays_zip("words", "counts")).alias("at", "of"))
+    found = found.select("block", "at", F.col("of.words").alias("word"), F.col("of.counts").alias("n"))
+    seen = found.where("n > 0").groupBy("word").agg(F.sum("n").alias("total")).transform(materialize, "totals")
     top = seen.where(F.col("word") != END).orderBy(F.desc("total"), "word").limit(WORDS - 1).collect()
-    by_digits = seen.groupBy(digits.alias("digits")).agg(F.sum("total").alias("tokens"), F.count("*").alias("types")).collect()
-    ended = dealt.where("training").count()
+    by_digits = seen.groupBy(F.length(F.bin("total")).alias("digits")).agg(F.sum("total").alias("tokens"), F.count("*").alias("types")).collect()
+    ended = texts.where("training").count()
 
     tokens, types = np.zeros(COUNT_CLASSES, dtype=np.int64), np.zeros(COUNT_CLASSES, dtype=np.int64)
     for row in by_digits:
@@ -178,23 +193,22 @@ def text_log_probabilities(docs: DataFrame, training: Column) -> DataFrame:
     counts[WORDS:] = tokens
     counts[WORDS] = tokens[1]  # each word seen once was new when it came, so as many new ones are expected
 
-    def encode_block(texts: pd.DataFrame, words: pd.DataFrame) -> pd.DataFrame:
-        if texts.empty:
-            return pd.DataFrame({c: [] for c in ("doc_id", "training", "block", "ids", "without", "inside", "base_score", "n_known", "n_tokens")})
-        return _encode_block(texts, words, head, shares, total, distinct)
+    def encode_block(rows: pd.DataFrame, words: pd.DataFrame) -> pd.DataFrame:
+        words = words.sort_values("at")
+        own = head.reindex(words["word"], fill_value=-1).to_numpy()
+        return _encode_block(rows, words["total"].to_numpy(), own, shares, total, distinct)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    told = found.select("block", "word").join(seen, "word", "left").select("block", "word", F.coalesce("total", F.lit(0)).alias("total"))
+    told = found.select(F.col("block").alias("of_block"), "at", "word").join(seen, "word", "left").select("of_block", "at", "word", F.coalesce("total", F.lit(0)).alias("total"))
+    arrays = "ids array<smallint>, practice array<smallint>"
+    sums = "inside double, base_score double, n_known long, n_tokens long"
     encoded = (
-        dealt.groupBy("block")
-        .cogroup(told.groupBy("block"))
-        .applyInPandas(
-            encode_block,
-            f"doc_id {kind}, training boolean, block int, ids array<smallint>, without array<smallint>, inside double, base_score double, n_known long, n_tokens long",
-        )
+        texts.groupBy("block")
+        .cogroup(told.groupBy("of_block"))
+        .applyInPandas(encode_block, f"doc_id {kind}, training boolean, {arrays}, {sums}")
         .transform(materialize, "encoded")
     )
-    weights = spark.sparkContext.broadcast(train_rounds(encoded, initial_weights(counts, WORDS)))
+    weights = spark.sparkContext.broadcast(train_rounds(encoded.where("training").select("practice"), initial_weights(counts, WORDS)))
 
     def apply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
