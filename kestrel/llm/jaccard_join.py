@@ -21,13 +21,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.llm.components import connected_components
-from kestrel.llm.text import encode, mix, shingle_set
+from kestrel.llm.text import encode, mix, shingle_set, shingles, word_hashes
 from kestrel.session import materialize
 from kestrel.sources.tables import read_table
 
-SLOTS = 1 << 18  # counters of the frequency sketch, whatever the size of the corpus
+SLOTS = 1 << 22  # counters of the word sketch, whatever the size of the corpus
 SKETCH_PARTS = 16
 BITMAP = 256
+BROADCAST_IDS = 1_000_000  # 8 MB of ids
 MAPS = [f"m{i}" for i in range(BITMAP // 64)]
 
 
@@ -40,17 +41,16 @@ def _bitmap(hashes: np.ndarray) -> np.ndarray:
 
 def summarise(docs: DataFrame, size: int) -> DataFrame:
     """One row per document (doc_id, n, two set hashes, bitmap) and, per task, the parts of a
-    sketch that counts in how many documents an n-gram's slot occurs."""
+    sketch that counts words by slots of their hashes."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = np.zeros(SLOTS, dtype=np.int64)
+        counts = np.zeros(SLOTS, dtype=np.int32)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                found = shingle_set(encode(text).lower(), size)
-                counts += np.bincount((found % np.uint64(SLOTS)).astype(np.int64), minlength=SLOTS) if len(found) > 4096 else 0
-                if len(found) <= 4096:
-                    np.add.at(counts, (found % np.uint64(SLOTS)).astype(np.int64), 1)
+                words = word_hashes(encode(text).lower())
+                np.add.at(counts, (words % np.uint64(SLOTS)).astype(np.int64), 1)
+                found = np.unique(shingles(words, size))
                 total = found.sum(dtype=np.uint64).view(np.int64) if len(found) else 0
                 other = mix(found ^ np.uint64(0x5851F42D4C957F2D)).sum(dtype=np.uint64).view(np.int64) if len(found) else 0
                 rows.append((doc_id, len(found), int(total), int(other), *map(int, _bitmap(found)), -1, None))
@@ -71,7 +71,7 @@ def merge_sketch(rows: DataFrame) -> np.ndarray:
         unpack, sums = zstandard.ZstdDecompressor(), {}
         for batch in batches:
             for part, data in zip(batch["part"], batch["counts"]):
-                sums[part] = sums.get(part, 0) + np.frombuffer(unpack.decompress(data), dtype=np.int64)
+                sums[part] = sums.get(part, 0) + np.frombuffer(unpack.decompress(data), dtype=np.int32).astype(np.int64)
         yield pd.DataFrame({"part": list(sums), "counts": [s.tobytes() for s in sums.values()]})
 
     merged = rows.where("part >= 0").select("part", "counts").repartition(SKETCH_PARTS, "part").mapInPandas(add, "part int, counts binary")
@@ -90,15 +90,13 @@ def prefixes(docs: DataFrame, size: int, percent: int, frequency: np.ndarray) ->
         for batch in batches:
             parts = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                found = shingle_set(encode(text).lower(), size)
+                words = word_hashes(encode(text).lower())
+                found, first = np.unique(shingles(words, size), return_index=True)
+                # An n-gram is at most as frequent as its rarest word.
+                often = shared.value[(words % np.uint64(SLOTS)).astype(np.int64)]
+                often = np.min([often[k : k + max(len(words) - size + 1, 1)] for k in range(min(size, len(words)))], axis=0)[first] if len(found) else first
                 take = len(found) - -(-percent * len(found) // 100) + 1 if len(found) else 0
-                often = shared.value[(found % np.uint64(SLOTS)).astype(np.int64)]
-                if take < len(found):
-                    limit = np.partition(often, take - 1)[take - 1] if take else 0
-                    found, often = (v[often <= limit] for v in (found, often))
-                    found = found[np.lexsort((found, often))][:take]
-                else:
-                    found = found[np.lexsort((found, often))]
+                found = found[np.lexsort((found, often))][:take]
                 parts.append((doc_id, found.view(np.int64)))
             lengths = [len(p) for _, p in parts]
             yield pd.DataFrame(
@@ -123,13 +121,31 @@ def _may_link(x: str, y: str, percent: int) -> Column:
     return (overlap * (100 + percent) >= percent * (nx + ny)) & (bits * (100 + percent) <= (100 - percent) * (nx + ny))
 
 
-def _verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _whole_sets(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
+    """(doc_id, members) of the wanted documents. Their ids are broadcast up to a checked
+    number, so that the texts needn't be shuffled; beyond it, both sides are."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = [shingle_set(encode(t).lower(), size).view(np.int64) for t in batch["text"]]
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "members": found})
+
+    few = wanted.limit(BROADCAST_IDS + 1).count() <= BROADCAST_IDS
+    texts = docs.select("doc_id", "text").join(F.broadcast(wanted) if few else wanted, "doc_id", "left_semi")
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return texts.mapInPandas(run, f"doc_id {kind}, members array<long>").dropDuplicates(["doc_id"])
+
+
+def _verify(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """Those of the pairs (a, b) whose whole sets reach the threshold."""
+    pairs = pairs.transform(materialize, "pairs")
+    wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct().transform(materialize, "wanted")
+    sets = _whole_sets(docs, wanted, size).transform(materialize, "members")
     left = sets.select(F.col("doc_id").alias("a"), F.col("members").alias("of_a"))
     right = sets.select(F.col("doc_id").alias("b"), F.col("members").alias("of_b"))
     common = F.size(F.array_intersect("of_a", "of_b"))
     reached = common * (100 + percent) >= percent * (F.size("of_a") + F.size("of_b"))
-    return pairs.join(left, "a").join(right, "b").where(reached).select("a", "b")
+    return pairs.join(left, "a").join(right, "b").where(reached).select("a", "b").transform(materialize, "links")
 
 
 def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -158,20 +174,7 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     ends = (F.least("r.doc_id", "c.doc_id").alias("a"), F.greatest("r.doc_id", "c.doc_id").alias("b"))
     proposed = starred.where(_may_link("r", "c", percent)).select(*ends).distinct()
 
-    def whole(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found = [shingle_set(encode(t).lower(), size).view(np.int64) for t in batch["text"]]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "members": found})
-
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    sets = (
-        docs.select("doc_id", "text")
-        .join(rows.select("doc_id").distinct(), "doc_id", "left_semi")
-        .dropDuplicates(["doc_id"])
-        .mapInPandas(whole, f"doc_id {kind}, members array<long>")
-        .transform(materialize, "members")
-    )
-    links = _verify(proposed, sets, percent).transform(materialize, "links")
+    links = _verify(proposed, docs, size, percent)
     parts = connected_components(links)
 
     # What the centres left open: rows outside their centre's component against all others.
@@ -185,7 +188,7 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
         .select(F.least("o.doc_id", "r.doc_id").alias("a"), F.greatest("o.doc_id", "r.doc_id").alias("b"))
         .distinct()
     )
-    links = links.union(_verify(rest, sets, percent)).transform(materialize, "links")
+    links = links.union(_verify(rest, docs, size, percent))
     parts = connected_components(links)
     reps = groups.select("n", "k1", "k2", *MAPS, F.col("doc_id").alias("rep")).join(parts, F.col("rep") == F.col("node"), "left")
     reps = reps.select("n", "k1", "k2", F.coalesce("component", "rep").alias("component"))

@@ -2,13 +2,15 @@
 
 A rolling hash over the hashes of neighbouring lines decides where a chunk ends, so the same
 passage is cut alike wherever it stands, and inserted lines shift no later boundary. A long
-line is a chunk of its own. Chunks are matched by hash and removed only after their bytes
-have been compared with the occurrence that stays.
+line is a chunk of its own. Chunks are matched by hash and compared byte by byte with the
+occurrence that stays; a match then grows over equal lines next to it. What adds up to a
+passage is removed; a lone short line that many texts share stays.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby, takewhile
 
 import pandas as pd
 import xxhash
@@ -22,6 +24,8 @@ from kestrel.sources.tables import read_table
 WINDOW = 2  # lines that the rolling hash covers
 MEAN_LINES = 3  # a boundary follows one line in so many
 LONG_LINE = 30  # words from which a line is a chunk of its own
+PASSAGE_WORDS = 30  # least words in a row that count as a repeated passage
+AROUND = 6  # short lines on either side that a match can grow over
 FOUND = "__repeated_chunks"
 
 _MASK = (1 << 64) - 1
@@ -32,7 +36,7 @@ def chunk_bounds(lines: list[bytes]) -> list[tuple[int, int]]:
     """Half-open line ranges that cover all lines in order."""
     bounds, start, recent, rolling = [], 0, [], 0
     for at, line in enumerate(lines):
-        if len(line) >= 2 * LONG_LINE and len(line.split(None, LONG_LINE)) >= LONG_LINE:
+        if is_long(line):
             if start < at:
                 bounds.append((start, at))
             bounds.append((at, at + 1))
@@ -51,59 +55,76 @@ def chunk_bounds(lines: list[bytes]) -> list[tuple[int, int]]:
     return bounds
 
 
-def comparable(lines: list[bytes]) -> bool:
-    """Chunks of several lines with words, and long lines, count as passages; a single short
-    line doesn't."""
-    return len(lines) > 1 and sum(not x.isspace() and x != b"" for x in lines) > 1 or len(lines[0].split(None, LONG_LINE)) >= LONG_LINE
+def is_long(line: bytes) -> bool:
+    return len(line) >= 2 * LONG_LINE and len(line.split(None, LONG_LINE)) >= LONG_LINE
 
 
-def passages(text: str | None) -> Iterator[tuple[int, bytes]]:
-    """(chunk number, bytes) of the chunks that can count as repeated."""
-    lines = encode(text).split(b"\n")
+def chunks_of(lines: list[bytes]) -> Iterator[tuple[int, int, int, bytes]]:
+    """(number, first line, end, bytes) of the chunks that hold words."""
     for number, (start, end) in enumerate(chunk_bounds(lines)):
-        if comparable(lines[start:end]):
-            yield number, b"\n".join(lines[start:end])
+        data = b"\n".join(lines[start:end])
+        if data and not data.isspace():
+            yield number, start, end, data
+
 
+def surroundings(lines: list[bytes], start: int, end: int) -> tuple[list[bytes], list[bytes]]:
+    """The short lines before a chunk, nearest first, and after it, up to a long one."""
+    before = takewhile(lambda x: not is_long(x), reversed(lines[max(0, start - AROUND) : start]))
+    return list(before), list(takewhile(lambda x: not is_long(x), lines[end : end + AROUND]))
 
-def remove_chunks(text: str | None, repeats: list | None) -> tuple[str | None, int]:
-    """The text without those chunks whose bytes equal the given ones, and how many went."""
+
+def remove_passages(text: str | None, repeats: list | None) -> tuple[str | None, int]:
+    """The text without repeated passages, and how many lines went. ``repeats`` has a chunk's
+    number and the bytes, before and after of the occurrence that stays."""
     if text is None or repeats is None or not len(repeats):
         return text, 0
     lines = encode(text).split(b"\n")
-    known: dict[int, set[bytes]] = {}
+    known: dict[int, list] = {}
     for repeat in repeats:
-        known.setdefault(repeat["chunk"], set()).add(bytes(repeat["bytes"]))
+        known.setdefault(repeat["chunk"], []).append(repeat)
+    again = [False] * len(lines)
+    for number, start, end, data in chunks_of(lines):
+        for repeat in known.get(number, ()):
+            if bytes(repeat["bytes"]) == data:
+                again[start:end] = [True] * (end - start)
+                for at, step, near in ((start - 1, -1, repeat["before"]), (end, 1, repeat["after"])):
+                    for line in near:
+                        if not 0 <= at < len(lines) or lines[at] != bytes(line):
+                            break
+                        again[at] = True
+                        at += step
     kept, removed = [], 0
-    for number, (start, end) in enumerate(chunk_bounds(lines)):
-        if b"\n".join(lines[start:end]) in known.get(number, ()):
-            removed += 1
+    for repeated, run in groupby(zip(again, lines), key=lambda x: x[0]):
+        run = [line for _, line in run]
+        if repeated and sum(len(line.split()) for line in run) >= PASSAGE_WORDS:
+            removed += len(run)
         else:
-            kept.extend(lines[start:end])
+            kept.extend(run)
     return b"\n".join(kept).decode("utf-8", "surrogatepass"), removed
 
 
-def _all_passages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _all_chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         rows = [
             (doc_id, number, xxhash.xxh3_64_intdigest(data) - (1 << 63))
             for doc_id, text in zip(batch["doc_id"], batch["text"])
-            for number, data in passages(text)
+            for number, _, _, data in chunks_of(encode(text).split(b"\n"))
         ]
         yield pd.DataFrame(rows, columns=["doc_id", "chunk", "hash"])
 
 
-def _kept_passages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _originals(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         rows = []
         for text, wanted in zip(batch["text"], batch["wanted"]):
-            hashes = {w["chunk"]: w["hash"] for w in wanted}
-            rows += [(hashes[number], data) for number, data in passages(text) if number in hashes]
-        yield pd.DataFrame(rows, columns=["hash", "bytes"])
+            hashes, lines = {w["chunk"]: w["hash"] for w in wanted}, encode(text).split(b"\n")
+            rows += [(hashes[number], data, *surroundings(lines, start, end)) for number, start, end, data in chunks_of(lines) if number in hashes]
+        yield pd.DataFrame(rows, columns=["hash", "bytes", "before", "after"])
 
 
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     """All rows and columns of ``docs`` (doc_id, text and any others) with repeated passages
-    taken out of the text, and ``removed_chunks``.
+    taken out of the text, and ``removed_lines``.
 
     Of each passage the occurrence with the smallest doc_id, and there the first, stays. A
     text that consists of repeated passages becomes empty; its row stays. Null texts stay
@@ -111,16 +132,15 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     doc_id are left as they are."""
     id_type = docs.schema["doc_id"].dataType.simpleString()
     texts = docs.where("doc_id is not null").select("doc_id", "text")
-    chunks = texts.mapInPandas(_all_passages, f"doc_id {id_type}, chunk int, hash long").transform(materialize, "chunks")
+    chunks = texts.mapInPandas(_all_chunks, f"doc_id {id_type}, chunk int, hash long").transform(materialize, "chunks")
     first = F.min(F.struct("doc_id", "chunk"))
     keepers = chunks.groupBy("hash").agg(first.alias("keeper"), F.max(F.struct("doc_id", "chunk")).alias("last")).where("keeper < last")
     wanted = keepers.groupBy(F.col("keeper.doc_id").alias("doc_id")).agg(F.collect_list(F.struct("keeper.chunk", "hash")).alias("wanted"))
     originals = (
         texts.join(wanted, "doc_id")
         .select("text", "wanted")
-        .mapInPandas(_kept_passages, "hash long, bytes binary")
-        .groupBy("hash")
-        .agg(F.min("bytes").alias("bytes"))
+        .mapInPandas(_originals, "hash long, bytes binary, before array<binary>, after array<binary>")
+        .dropDuplicates(["hash"])
     )
     repeats = (
         chunks.join(keepers, "hash")
@@ -128,16 +148,16 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
         .select("doc_id", "chunk", "hash")
         .join(originals, "hash")
         .groupBy(F.col("doc_id").alias(f"{FOUND}_id"))
-        .agg(F.collect_set(F.struct("chunk", "bytes")).alias(FOUND))
+        .agg(F.collect_set(F.struct("chunk", "bytes", "before", "after")).alias(FOUND))
     )
 
     @F.pandas_udf("text string, removed int")
     def cleaned(text: pd.Series, found: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([remove_chunks(t, f) for t, f in zip(text, found)], columns=["text", "removed"])
+        return pd.DataFrame([remove_passages(t, f) for t, f in zip(text, found)], columns=["text", "removed"])
 
     joined = docs.join(repeats, F.col("doc_id") == F.col(f"{FOUND}_id"), "left").withColumn(FOUND, cleaned("text", FOUND))
     columns = [F.col(f"{FOUND}.text").alias("text") if c == "text" else F.col(c) for c in docs.columns]
-    return joined.select(*columns, F.col(f"{FOUND}.removed").alias("removed_chunks"))
+    return joined.select(*columns, F.col(f"{FOUND}.removed").alias("removed_lines"))
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

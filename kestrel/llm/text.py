@@ -104,10 +104,11 @@ def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     return mix(out)
 
 
+def shingles(words: np.ndarray, size: int) -> np.ndarray:
+    """Hash of every run of ``size`` words; fewer words, if any, count as one run."""
+    return window_hashes(words, min(size, len(words)) or size)
+
+
 def shingle_set(data: bytes, size: int) -> np.ndarray:
-    """Sorted distinct hashes of a text's word runs of ``size``; a shorter text that has
-    words counts as one run, and one without words gives an empty set."""
-    words = word_hashes(data)
-    if 0 < len(words) < size:
-        return window_hashes(words, len(words))
-    return np.unique(window_hashes(words, size))
+    """Sorted distinct hashes of a text's word runs."""
+    return np.unique(shingles(word_hashes(data), size))
