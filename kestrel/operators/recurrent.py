@@ -6,6 +6,7 @@ in Arrow batches through a pandas UDF."""
 from __future__ import annotations
 
 import math
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -15,6 +16,15 @@ from pyspark.sql.types import DoubleType
 from kestrel.operators import models as ML
 
 
+MISSING = 0.5  # what the network reads for a null value, the middle of the encoded range
+
+
+def sequence_array(seqs: pd.Series) -> np.ndarray:
+    """(rows, steps, values), with MISSING for nulls."""
+    x = np.stack([np.stack([np.asarray(s, dtype=float) for s in seq]) for seq in seqs])
+    return np.where(np.isnan(x), MISSING, x)
+
+
 def gru_init(n_in: int, hidden: int = 32, dense: int = 16, seed: int = 42) -> dict[str, np.ndarray]:
     rng = np.random.default_rng(seed)
     k = 1.0 / math.sqrt(hidden)
@@ -110,15 +120,15 @@ def train_gru(
     train: DataFrame, seq_col: str, label: str, hidden: int = 32, dense: int = 16, lr: float = 0.005,
     batch: int = 64, epochs: int = 40, rounds: int = 4, seed: int = 42,
 ) -> tuple[dict[str, np.ndarray], list[float]]:
-    """Trains the GRU classifier on ``seq_col`` (array<array<double>>) by local-SGD rounds."""
+    """Trains the GRU classifier on ``seq_col`` (array<array<double>>) by local-SGD rounds.
+    Null values count as MISSING."""
     table = ML.staged_training_table(train.select(F.col(seq_col).alias("x"), F.col(label).cast("double").alias("y")))
     first = table.select("x").first()
     n_in = len(first["x"][0])
     params = gru_init(n_in, hidden, dense, seed)
 
     def to_xy(frame: pd.DataFrame):
-        x = np.stack([np.stack([np.asarray(s, dtype=float) for s in seq]) for seq in frame["x"]])
-        return x, frame["y"].to_numpy(dtype=float)
+        return sequence_array(frame["x"]), frame["y"].to_numpy(dtype=float)
 
     sc = train.sparkSession.sparkContext
     history: list[float] = []
@@ -128,7 +138,7 @@ def train_gru(
         ep = min(per_round, epochs - done)
         b = sc.broadcast(params)
         fn = ML.local_sgd(_fresh_adam(), ep, batch, lr, seed, to_xy)(b, r)
-        results = table.mapInPandas(fn, "n long, weights array<double>, losses array<double>").collect()
+        results = table.groupBy("shard").applyInPandas(fn, ML.TRAINED).collect()
         b.unpersist()
         total = sum(row["n"] for row in results)
         flat = sum(np.asarray(row["weights"]) * row["n"] for row in results) / total
@@ -156,8 +166,7 @@ def gru_score_udf(params: dict[str, np.ndarray]):
 
     @F.pandas_udf(DoubleType())
     def score(seqs: pd.Series) -> pd.Series:
-        x = np.stack([np.stack([np.asarray(s, dtype=float) for s in seq]) for seq in seqs])
-        return pd.Series(gru_forward(weights, x)[0])
+        return pd.Series(gru_forward(weights, sequence_array(seqs))[0])
 
     return score
 
@@ -182,149 +191,3 @@ def standin_gru(n_in: int = 5, hidden: int = 32, dense: int = 16) -> dict[str, n
         "b2": np.array([-0.1]),
     }
 
-
-
-# ---------------------------------------------------------------------------
-# Stacked LSTM regressor: LSTM layers, a linear head on the last hidden state, MSE loss.
-
-
-def lstm_init(n_in: int, hidden: int = 32, layers: int = 2, seed: int = 42) -> dict[str, np.ndarray]:
-    rng = np.random.default_rng(seed)
-    k = 1.0 / math.sqrt(hidden)
-    p = {}
-    for layer in range(layers):
-        d = n_in if layer == 0 else hidden
-        p[f"Wx{layer}"] = rng.uniform(-k, k, size=(4 * hidden, d))
-        p[f"Wh{layer}"] = rng.uniform(-k, k, size=(4 * hidden, hidden))
-        b = np.zeros(4 * hidden)
-        b[hidden : 2 * hidden] = 1.0
-        p[f"b{layer}"] = b
-    p["Wo"] = rng.uniform(-k, k, size=(1, hidden))
-    p["bo"] = np.zeros(1)
-    return p
-
-
-def _lstm_layer(p, layer, xs):
-    wx, wh, b = p[f"Wx{layer}"], p[f"Wh{layer}"], p[f"b{layer}"]
-    hsz = wh.shape[1]
-    bsz, steps, _ = xs.shape
-    h = np.zeros((bsz, hsz))
-    c = np.zeros((bsz, hsz))
-    hs, cache = np.zeros((bsz, steps, hsz)), []
-    for t in range(steps):
-        gates = xs[:, t, :] @ wx.T + h @ wh.T + b
-        i = _sig(gates[:, :hsz])
-        f = _sig(gates[:, hsz : 2 * hsz])
-        g = np.tanh(gates[:, 2 * hsz : 3 * hsz])
-        o = _sig(gates[:, 3 * hsz :])
-        c_new = f * c + i * g
-        tc = np.tanh(c_new)
-        h_new = o * tc
-        cache.append((xs[:, t, :], h, c, i, f, g, o, tc))
-        h, c = h_new, c_new
-        hs[:, t, :] = h
-    return hs, cache
-
-
-def lstm_forward(p: dict[str, np.ndarray], x: np.ndarray):
-    layers = sum(1 for k in p if k.startswith("Wx"))
-    caches, seq = [], x
-    for layer in range(layers):
-        seq, cache = _lstm_layer(p, layer, seq)
-        caches.append(cache)
-    out = (seq[:, -1, :] @ p["Wo"].T + p["bo"]).ravel()
-    return out, (caches, seq)
-
-
-def lstm_grads(p: dict[str, np.ndarray], x: np.ndarray, y: np.ndarray):
-    pred, (caches, seq) = lstm_forward(p, x)
-    m = len(y)
-    loss = float(np.mean((pred - y) ** 2))
-    g = {k: np.zeros_like(v) for k, v in p.items()}
-    d_out = (2.0 * (pred - y) / m)[:, None]
-    g["Wo"] = d_out.T @ seq[:, -1, :]
-    g["bo"] = d_out.sum(axis=0)
-    layers = len(caches)
-    d_seq = np.zeros_like(seq)
-    d_seq[:, -1, :] = d_out @ p["Wo"]
-    for layer in range(layers - 1, -1, -1):
-        wx, wh = p[f"Wx{layer}"], p[f"Wh{layer}"]
-        hsz = wh.shape[1]
-        cache = caches[layer]
-        d_in = np.zeros((m, len(cache), wx.shape[1]))
-        dh_next = np.zeros((m, hsz))
-        dc_next = np.zeros((m, hsz))
-        for t in range(len(cache) - 1, -1, -1):
-            xt, h_prev, c_prev, i, f, gg, o, tc = cache[t]
-            dh = d_seq[:, t, :] + dh_next
-            do = dh * tc
-            dc = dc_next + dh * o * (1 - tc * tc)
-            di, dg, df = dc * gg, dc * i, dc * c_prev
-            dc_next = dc * f
-            dgates = np.concatenate([di * i * (1 - i), df * f * (1 - f), dg * (1 - gg * gg), do * o * (1 - o)], axis=1)
-            g[f"Wx{layer}"] += dgates.T @ xt
-            g[f"Wh{layer}"] += dgates.T @ h_prev
-            g[f"b{layer}"] += dgates.sum(axis=0)
-            d_in[:, t, :] = dgates @ wx
-            dh_next = dgates @ wh
-        d_seq = d_in
-    return loss, g
-
-
-class LstmAdam:
-    """Adam steps on the LSTM regressor, moments starting empty in each task."""
-
-    def __init__(self):
-        self.state: dict = {}
-
-    def __call__(self, params, x, y, lr):
-        loss, grads = lstm_grads(params, x, y)
-        self.state["t"] = self.state.get("t", 0) + 1
-        t = self.state["t"]
-        for k, gk in grads.items():
-            m = self.state.setdefault(("m", k), np.zeros_like(gk))
-            v = self.state.setdefault(("v", k), np.zeros_like(gk))
-            m[:] = 0.9 * m + 0.1 * gk
-            v[:] = 0.999 * v + 0.001 * gk * gk
-            params[k] -= lr * (m / (1 - 0.9**t)) / (np.sqrt(v / (1 - 0.999**t)) + 1e-8)
-        return loss
-
-
-def train_lstm(train: DataFrame, seq_col: str, target: str, hidden: int = 32, layers: int = 2, lr: float = 0.003,
-               batch: int = 64, epochs: int = 20, rounds: int = 4, seed: int = 42) -> tuple[dict[str, np.ndarray], list[float]]:
-    """Trains the stacked LSTM regressor on windows (array<array<double>>) by local-SGD rounds."""
-    table = ML.staged_training_table(train.select(F.col(seq_col).alias("x"), F.col(target).cast("double").alias("y")))
-    n_in = len(table.select("x").first()["x"][0])
-    params = lstm_init(n_in, hidden, layers, seed)
-
-    def to_xy(frame: pd.DataFrame):
-        x = np.stack([np.stack([np.asarray(s, dtype=float) for s in seq]) for seq in frame["x"]])
-        return x, frame["y"].to_numpy(dtype=float)
-
-    sc = train.sparkSession.sparkContext
-    history: list[float] = []
-    per_round = max(1, epochs // rounds)
-    done, r = 0, 0
-    while done < epochs:
-        ep = min(per_round, epochs - done)
-        b = sc.broadcast(params)
-        fn = ML.local_sgd(LstmAdam(), ep, batch, lr, seed, to_xy)(b, r)
-        results = table.mapInPandas(fn, "n long, weights array<double>, losses array<double>").collect()
-        b.unpersist()
-        total = sum(row["n"] for row in results)
-        params = ML._unflatten(params, sum(np.asarray(row["weights"]) * row["n"] for row in results) / total)
-        history += [sum(row["losses"][e] * row["n"] for row in results) / total for e in range(ep)]
-        done += ep
-        r += 1
-    return params, history
-
-
-def lstm_score_udf(params: dict[str, np.ndarray]):
-    weights = {k: np.asarray(v) for k, v in params.items()}
-
-    @F.pandas_udf(DoubleType())
-    def score(seqs: pd.Series) -> pd.Series:
-        x = np.stack([np.stack([np.asarray(s, dtype=float) for s in seq]) for seq in seqs])
-        return pd.Series(lstm_forward(weights, x)[0])
-
-    return score

@@ -149,7 +149,8 @@ def recent_sequences(events: DataFrame, max_len: int = 10) -> DataFrame:
     e = events.join(intents, "intent", "left").join(channels, "channel", "left")
     intent_code = (F.col("_intent_i") + 1) / F.col("_intent_n")
     channel_code = F.col("_channel_i") / F.greatest(F.col("_channel_n") - 1, F.lit(1))
-    response = F.least(F.col("response_time_min") / 60.0, F.lit(1.0))
+    hours = F.col("response_time_min") / 60.0
+    response = F.when(hours > 1, 1.0).otherwise(hours)  # stays null where the response time is
     step = F.array(
         intent_code.cast("double"),
         map_values(F.col("sentiment"), SENTIMENT_CODE, 0.5).cast("double"),
@@ -196,3 +197,12 @@ def chat_category_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Value counts, top ten and distinct counts of intent, sentiment and channel."""
     return category_profile(raw_events(spark, data_dir), ["intent", "sentiment", "channel"])
 
+
+def chat_timestamp_sample(spark: SparkSession, data_dir: str, n: int = 8, seed: int = 42) -> DataFrame:
+    """``n`` raw rows (event_id, timestamp) drawn without replacement, to see which layouts and
+    defects the repair meets. The draw depends on the seed and the rows' values alone; copies of
+    a row are told apart by their number."""
+    rows = read_table(spark, data_dir, "chat_events").select("event_id", "timestamp")
+    counted = rows.groupBy("event_id", "timestamp").count()
+    single = counted.select("event_id", "timestamp", F.explode(F.sequence(F.lit(1), F.col("count").cast("int"))).alias("copy"))
+    return single.orderBy(F.xxhash64(F.lit(seed), "event_id", "timestamp", "copy"), "event_id", "timestamp").limit(n).drop("copy")

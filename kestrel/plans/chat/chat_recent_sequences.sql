@@ -30,7 +30,7 @@ coded AS (
           CAST(CASE o.sentiment WHEN 'negative' THEN 0.0 WHEN 'neutral' THEN 0.5 WHEN 'positive' THEN 1.0 ELSE 0.5 END AS DOUBLE),
           CAST(cv.i / greatest((SELECT count(*) FROM cv) - 1, 1) AS DOUBLE),
           CAST(o.resolved AS DOUBLE),
-          CAST(least(o.response_time_min / 60, 1.0) AS DOUBLE)] AS step,
+          CAST(CASE WHEN o.response_time_min > 60 THEN 1.0 ELSE o.response_time_min / 60 END AS DOUBLE)] AS step,
          row_number() OVER (PARTITION BY o.customer_id ORDER BY o.ts DESC, o.event_id DESC) AS k
   FROM ordered o JOIN iv USING (intent) JOIN cv USING (channel)
 ), recent AS (SELECT * FROM coded WHERE k <= 10),

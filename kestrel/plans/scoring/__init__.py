@@ -7,7 +7,7 @@ binned approximations.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kestrel.operators import decisions as D
@@ -116,6 +116,26 @@ def fleet_cost_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.fleet_projection(sweep, ["model"], "n_rows", cost_fn=cost_fn, cost_fp=cost_fp)
 
 
+def fleet_threshold_cost_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per failure model, what the threshold of the best F1 would cost the fleet per day and per
+    year beyond the cheapest threshold."""
+    rows = fleet_cost_projection(spark, data_dir)
+
+    def at(mark: str, column: str) -> Column:
+        return F.max(F.when(F.col(mark), F.col(column)))
+
+    gaps = rows.groupBy("model").agg(
+        at("min_cost", "threshold").alias("cost_threshold"),
+        at("min_cost", "daily_cost").alias("cost_daily"),
+        at("min_cost", "f1").alias("cost_f1"),
+        at("max_f1", "threshold").alias("f1_threshold"),
+        at("max_f1", "daily_cost").alias("f1_daily"),
+        at("max_f1", "f1").alias("f1_best"),
+    )
+    gap = F.col("f1_daily") - F.col("cost_daily")
+    return gaps.withColumns({"daily_gap": gap, "yearly_gap": 365 * gap})
+
+
 def _churn_threshold(spark: SparkSession, data_dir: str, model: str) -> float | None:
     """The tuned churn threshold of ``model``: one value, collected to parameterise the list."""
     row = (

@@ -18,19 +18,21 @@ from pyspark.sql.streaming import StreamingQuery
 
 from kestrel.functions.text import clean_text
 from kestrel.operators.timeseries import keep_first
-from kestrel.session import scratch_path
+from kestrel.session import materialize, scratch_path
 
 SENSORS = ["sensor_00", "sensor_01", "sensor_02", "sensor_03", "sensor_04"]
 READING_COLUMNS = ["reading_id", "machine_id", "timestamp", "received_at", *SENSORS, "machine_status"]
 
 
 def table_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The files ``<name>*.parquet`` of ``folder`` as a stream, oldest file first."""
-    schema = spark.read.option("pathGlobFilter", f"{name}*.parquet").parquet(folder).schema
-    reader = spark.readStream.option("pathGlobFilter", f"{name}*.parquet").schema(schema)
+    """The table ``<folder>/<name>.parquet`` as a stream, oldest file first, whether it is one
+    file or a folder of part files. The braces make the path a pattern, which file streams
+    need to accept a single file."""
+    schema = spark.read.parquet(f"{folder}/{name}.parquet").schema
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder}/{{{name}}}.parquet")
 
 
 def _existing(spark: SparkSession, path: str) -> DataFrame | None:
@@ -76,20 +78,31 @@ def hourly_summary(deduped: DataFrame) -> DataFrame:
     aggs = [F.count(F.lit(1)).alias("n_readings")]
     aggs += [F.avg(F.nanvl(F.col(c), F.lit(None).cast("double"))).alias(f"avg_{c}") for c in SENSORS]
     aggs.append(F.max("machine_status").alias("failing"))
-    return deduped.groupBy("machine_id", F.date_trunc("hour", "timestamp").cast("timestamp_ntz").alias("hour")).agg(*aggs)
+    # Taking minutes and seconds off keeps clear of the session's time zone, unlike date_trunc.
+    hour = F.expr("timestamp - make_dt_interval(0, 0, extract(MINUTE FROM timestamp), extract(SECOND FROM timestamp))")
+    return deduped.groupBy("machine_id", hour.alias("hour")).agg(*aggs)
 
 
-def _overwrite_sink(out_dir: str):
+def _replace_groups(spark: SparkSession, out_dir: str, keys: list[str], day: str):
+    """foreachBatch writer: puts a micro-batch's changed groups in the place of their earlier
+    state, rewriting only the days they belong to. A replayed batch writes the same rows."""
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out_dir)
+        changed = batch.withColumn("day", F.to_date(day)).transform(materialize, "changed")
+        sink = _existing(spark, out_dir)
+        if sink is not None:
+            same_days = sink.join(changed.select("day").distinct(), "day", "left_semi")
+            others = same_days.join(changed.select(*keys), keys, "left_anti")
+            changed = changed.unionByName(others).transform(materialize, "changed")
+        changed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(out_dir)
 
     return write
 
 
-def start_complete_aggregate(agg: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Keeps a streaming aggregate's full current result in ``out_dir``; late rows update
-    their groups in the state store and the table is rewritten after each micro-batch."""
-    writer = agg.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(_overwrite_sink(out_dir))
+def start_aggregate(agg: DataFrame, out_dir: str, checkpoint: str, keys: list[str], day: str, available_now: bool = True) -> StreamingQuery:
+    """Keeps a streaming aggregate's current result in ``out_dir``, partitioned by the date of
+    column ``day``; late rows update their groups in the state store and in the table."""
+    writer = agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(_replace_groups(agg.sparkSession, out_dir, keys, day))
     return writer.trigger(availableNow=True).start() if available_now else writer.start()
 
 
@@ -138,7 +151,7 @@ def sensor_stream_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     deduped = run_sensor_dedup(spark, data_dir, dedup_dir, os.path.join(base, "dedup-checkpoint"))
     source = spark.readStream.schema(deduped.schema).parquet(dedup_dir)
     out = os.path.join(base, "hourly")
-    _finish(start_complete_aggregate(hourly_summary(source), out, os.path.join(base, "hourly-checkpoint")))
+    _finish(start_aggregate(hourly_summary(source), out, os.path.join(base, "hourly-checkpoint"), ["machine_id", "hour"], "hour"))
     return spark.read.parquet(out).select(
         "machine_id", "hour", "n_readings", *[f"avg_{c}" for c in SENSORS], F.col("failing").cast("int")
     )
@@ -149,8 +162,8 @@ def sales_stream_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     base = scratch_path(spark, "sales-daily")
     out = os.path.join(base, "totals")
     source = table_stream(spark, data_dir, "daily_sales")
-    _finish(start_complete_aggregate(daily_totals(source), out, os.path.join(base, "checkpoint")))
-    return spark.read.parquet(out)
+    _finish(start_aggregate(daily_totals(source), out, os.path.join(base, "checkpoint"), ["store_id", "sale_date"], "sale_date"))
+    return spark.read.parquet(out).drop("day")
 
 
 def post_stream_clean_text(spark: SparkSession, data_dir: str) -> DataFrame:

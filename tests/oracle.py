@@ -23,7 +23,7 @@ def run_sql(sql: str, data_dir: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None or v is pd.NA or v is pd.NaT:
+    if v is None or v is pd.NA or v is pd.NaT or v is np.ma.masked:
         return None
     if isinstance(v, float) and math.isnan(v):
         return None

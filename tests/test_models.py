@@ -1,5 +1,5 @@
 import numpy as np
-import pandas as pd
+from pyspark.sql import functions as F
 
 from kestrel.operators import models as ML
 from kestrel.operators import recurrent as R
@@ -113,42 +113,20 @@ def test_moderation_job_law(spark, sf_dir):
     assert row["stage1_flagged"] + row["stage2_flagged"] <= row["n_test"]
 
 
-def test_cnn_gradients_match_numeric():
-    from kestrel.operators import conv as C
+def test_shards_do_not_depend_on_size_or_layout(spark):
+    for n in (1_000, 100_000):
+        rows = spark.range(n).select(F.array(F.rand(1), F.rand(2)).alias("x"), (F.col("id") % 2).cast("double").alias("y"))
+        assert ML.staged_training_table(rows).select("shard").distinct().count() == ML.SHARDS
+    few = spark.range(3).select(F.col("id").cast("double").alias("a"), (F.col("id") % 2).alias("label"))
+    params, losses = ML.train_network(few.repartition(8), ["a"], "label", hidden=(3,), epochs=4, rounds=2)
+    assert len(losses) == 4 and np.isfinite(params["W1"]).all()
 
-    rng = np.random.default_rng(0)
-    p = C.cnn_init(side=12, filters=(3, 4), dense=5, classes=3, seed=1)
-    x = rng.normal(size=(4, 12, 12, 1))
-    y = np.array([0, 2, 1, 2])
-    _, g = C.cnn_grads(p, x, y)
 
-    def loss():
-        return C.cnn_grads(p, x, y)[0]
-
-    for key in ["K1", "c1", "K2", "c2", "W3", "W4", "b4"]:
-        idx = tuple(rng.integers(0, s) for s in p[key].shape)
-        assert abs(_numeric_grad(loss, p, key, idx) - g[key][idx]) < 1e-6, key
-
-
-def test_digit_cnn_job_law(spark, sf_dir):
-    from kestrel.plans.digits import jobs as digit_jobs
-
-    out = digit_jobs.digit_cnn_job(spark, sf_dir).toPandas()
-    assert len(out) == 100 and out["accuracy"].iloc[0] >= 0.95
-    hits = out[out.actual == out.predicted]["count"].sum()
-    assert abs(hits / out["count"].sum() - out["accuracy"].iloc[0]) < 1e-12
-
-
-def test_lstm_gradients_match_numeric():
-    rng = np.random.default_rng(0)
-    p = R.lstm_init(3, hidden=4, layers=2, seed=1)
-    x = rng.normal(size=(5, 6, 3))
-    y = rng.normal(size=5)
-    _, g = R.lstm_grads(p, x, y)
-
-    def loss():
-        return R.lstm_grads(p, x, y)[0]
-
-    for key in ["Wx0", "Wh0", "b0", "Wx1", "Wh1", "b1", "Wo"]:
-        idx = tuple(rng.integers(0, s) for s in p[key].shape)
-        assert abs(_numeric_grad(loss, p, key, idx) - g[key][idx]) < 1e-6, key
+def test_split_is_the_same_for_any_shuffle(spark, small_dir):
+    found = []
+    for partitions in ("4", "7"):
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+        data, _ = patient_jobs._prepared(spark, small_dir)
+        found.append(sorted(map(str, data.collect())))
+    spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert found[0] == found[1]

@@ -88,3 +88,18 @@ def test_price_sequences_match_pandas(spark, sf_dir):
             assert row["split"] == ("train" if t < cut else "test")
         rows += len(mine)
     assert rows == len(got)
+
+
+def test_null_responses_stay_null_in_sequences(spark):
+    rows = [(1, "c", "2024-01-01 10:00", "billing", "positive", "chat", None, 1, 0), (2, "c", "2024-01-02 10:00", "cancel", None, "chat", 90, 0, 0)]
+    events = spark.createDataFrame(
+        rows, "event_id long, customer_id string, t string, intent string, sentiment string, channel string, response_time_min int, resolved int, churned_30d int"
+    ).selectExpr("*", "to_timestamp(t) AS ts")
+    row = chat.recent_sequences(events, max_len=3).first()
+    assert row.sequence == [[0.0] * 5, [0.5, 1.0, 0.0, 1.0, None], [1.0, 0.5, 0.0, 0.0, 1.0]]
+
+
+def test_timestamp_sample_is_repeatable(spark, odd_dir):
+    first = chat.chat_timestamp_sample(spark, odd_dir).collect()
+    assert len(first) == 8 and first == chat.chat_timestamp_sample(spark, odd_dir).collect()
+    assert first != chat.chat_timestamp_sample(spark, odd_dir, seed=1).collect()

@@ -48,3 +48,10 @@ def test_auc_ties_count_half(spark):
     # pairs: (0.5 vs 0.5)=0.5, (0.5 vs 0.1)=1, (0.9 vs 0.5)=1, (0.9 vs 0.1)=1 -> 3.5/4
     assert row["n"] == 4 and abs(row["auc"] - 0.875) < 1e-12
     assert row["tp"] == 2 and row["fp"] == 1 and row["fn"] == 0 and row["tn"] == 1
+
+
+def test_threshold_cost_gap_laws(spark, sf_dir):
+    rows = scoring.fleet_threshold_cost_gap(spark, sf_dir).collect()
+    assert rows
+    for r in rows:
+        assert r.daily_gap >= 0 and r.yearly_gap == 365 * r.daily_gap and r.f1_best >= r.cost_f1
