@@ -7,8 +7,8 @@ use NumPy least squares:
 * ``arima``: ARIMA(2,1,2) by two-stage Hannan-Rissanen regression (a long autoregression
   estimates the innovations, then the differenced series is regressed on its own lags and
   lagged innovations).
-* ``sarima``: SARIMA(1,1,1)(1,1,1) with period 7, the same way on the regular and
-  seasonal difference, with the multiplicative lags 1, 7 and 8.
+* ``sarima``: SARIMA(1,1,1)(1,1,1) with period 7 by conditional least squares on the regular
+  and seasonal difference; the lag-8 terms follow from those at lags 1 and 7.
 * ``additive``: piecewise-linear trend with 25 candidate changepoints in the first 80% of
   the training span (ridge penalty set by a prior scale of 0.05) plus weekly (order 3)
   and yearly (order 10) Fourier terms.
@@ -101,12 +101,54 @@ def forecast_arima(y: np.ndarray, steps: int) -> np.ndarray:
     return y[-1] + np.cumsum(d_hat)
 
 
+def seasonal_innovations(w: np.ndarray, params: np.ndarray, period: int) -> np.ndarray:
+    """Innovations e of (1 - a B)(1 - A B^s) w = (1 + m B)(1 + M B^s) e, with zeros before the
+    series; one column per column (a, A, m, M) of ``params``."""
+    a, sa, m, sm = params
+    pad = period + 1
+    x = np.concatenate([np.zeros(pad), w])[:, None]
+    known = x[pad:] - a * x[pad - 1 : -1] - sa * x[1:-period] + a * sa * x[:-pad]
+    e = np.zeros((len(x), params.shape[1]))
+    for t in range(pad, len(x)):
+        e[t] = known[t - pad] - m * e[t - 1] - sm * e[t - period] - m * sm * e[t - pad]
+    return e[pad:]
+
+
+def fit_seasonal(w: np.ndarray, period: int, rounds: int = 40) -> np.ndarray:
+    """(a, A, m, M) with the least sum of squared innovations, by damped Gauss-Newton steps.
+    Coefficients stay inside (-0.98, 0.98), where the model is stationary and invertible."""
+
+    def bounded(free: np.ndarray) -> np.ndarray:
+        return 0.98 * np.tanh(free)
+
+    def errors(free: np.ndarray) -> np.ndarray:
+        return seasonal_innovations(w, bounded(free), period)[period + 1 :]
+
+    free, damping, step = np.array([0.1, 0.1, -0.4, -0.4]), 1e-2, 1e-5
+    current = errors(free[:, None])[:, 0]
+    for _ in range(rounds):
+        slope = (errors(free[:, None] + step * np.eye(4)) - current[:, None]) / step
+        gram = slope.T @ slope
+        while damping < 1e8:
+            move = np.linalg.solve(gram + damping * np.diag(np.diag(gram) + 1e-9), -slope.T @ current)
+            tried = errors((free + move)[:, None])[:, 0]
+            if tried @ tried < current @ current:
+                break
+            damping *= 10
+        else:
+            break
+        free, current, damping = free + move, tried, damping / 10
+        if np.abs(move).max() < 1e-5:
+            break
+    return bounded(free)
+
+
 def forecast_sarima(y: np.ndarray, steps: int, period: int = 7) -> np.ndarray:
     w = y[period + 1 :] - y[period:-1] - y[1:-period] + y[: -period - 1]
-    ar, ma = [1, period, period + 1], [1, period, period + 1]
-    phi, theta, e = _fit_arma(w, ar, ma, 4 * period)
-    phi = _stationary(phi, ar)
-    w_hat = _forecast_arma(w, e, phi, theta, ar, ma, steps)
+    a, sa, m, sm = params = fit_seasonal(w, period)
+    e = seasonal_innovations(w, params[:, None], period)[:, 0]
+    lags = [1, period, period + 1]
+    w_hat = _forecast_arma(w, e, [a, sa, -a * sa], [m, sm, m * sm], lags, lags, steps)
     hist = list(y)
     for v in w_hat:
         hist.append(v + hist[-1] + hist[-period] - hist[-period - 1])

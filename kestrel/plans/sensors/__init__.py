@@ -9,7 +9,7 @@ the fixed time span.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kestrel.session import materialize
@@ -109,10 +109,13 @@ def time_split(hourly: DataFrame, train_share: float = 0.8, validation_share: fl
     train plus validation, the last floor(0.1 * floor(0.8 n)) of those validation. The exact
     global position comes from per-hour counts (one small table) plus the rank within each
     hour, so no window spans the whole table."""
+    at = F.col("timestamp")
+    # Subtracting the parts below the hour keeps clear of the session's time zone, unlike date_trunc.
+    hour = at - F.make_dt_interval(mins=F.minute(at), secs=F.extract(F.lit("SECOND"), at))
     ranked = bucketed_rank(
         hourly.withColumn("_all", F.lit(0)),
         ["_all"],
-        F.col("timestamp"),
+        hour,
         [F.col("timestamp"), F.col("machine_id")],
         rank_col="_pos",
         total_col="_n",
@@ -139,29 +142,32 @@ def sensor_time_split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def best_single_rule(rows: DataFrame, sensors: list[str] = SENSORS, percentiles=range(50, 99, 2)) -> DataFrame:
     """Cost of the alarm rule ``value >= p-th percentile`` for every sensor and percentile;
     ``best`` marks the cheapest (ties: lower sensor name, then lower percentile). Cut points
-    are exact percentiles computed by distributed ranks (125 numbers collected); every
-    rule is then scored in a single pass over the rows."""
+    are exact percentiles (125 numbers collected). One pass counts the rows by how many cut
+    points their value reaches, and every rule's cost is a sum of those counts."""
     ps = list(percentiles)
     long = rows.select(F.inline(F.array(*[F.struct(F.lit(c).alias("sensor"), F.col(c).alias("x")) for c in sensors])))
     found = exact_percentiles(long, ["sensor"], "x", [p / 100 for p in ps]).collect()
-    cut_of = {(r["sensor"], r["p_index"]): r["value"] for r in found}
-    cuts_row = {c: ([cut_of[(c, i)] for i in range(len(ps))] if (c, 0) in cut_of else None) for c in sensors}
-    cols = []
-    for c in sensors:
-        for p, cut in zip(ps, cuts_row[c] if cuts_row[c] is not None else [None] * len(ps)):
-            alarm = F.col(c) >= F.lit(cut) if cut is not None else F.lit(False)
-            alarm = F.coalesce(alarm & F.col(c).isNotNull(), F.lit(False))
-            pos = F.col("machine_status") == 1
-            cols.append(
-                F.struct(
-                    F.lit(c).alias("sensor"),
-                    F.lit(p).alias("percentile"),
-                    F.lit(cut).cast("double").alias("cut"),
-                    F.count_if(pos & ~alarm).alias("fn"),
-                    F.count_if(~pos & alarm).alias("fp"),
-                )
-            )
-    scored = rows.agg(F.array(*cols).alias("r")).select(F.inline("r"))
+    cuts = {(r["sensor"], r["p_index"]): r["value"] for r in found}
+
+    def cuts_reached(c: str) -> Column:
+        """How many of the sensor's ascending cut points the value is at or above."""
+        reached = [(F.col(c) >= cuts[c, i]).cast("int") for i in range(len(ps)) if (c, i) in cuts]
+        return F.coalesce(sum(reached, F.lit(0)), F.lit(0))
+
+    placed = rows.select(
+        "machine_status", F.inline(F.array(*[F.struct(F.lit(c).alias("sensor"), cuts_reached(c).alias("reached")) for c in sensors]))
+    )
+    cells = placed.groupBy("sensor", "reached").agg(
+        F.count_if(F.col("machine_status") == 1).alias("failures"), F.count_if(F.col("machine_status") != 1).alias("others")
+    )
+    rules = rows.sparkSession.createDataFrame(
+        [(c, i, p, cuts.get((c, i))) for c in sensors for i, p in enumerate(ps)], "sensor string, place int, percentile int, cut double"
+    )
+    alarm = F.col("reached") > F.col("place")
+    scored = rules.join(cells, "sensor", "left").groupBy("sensor", "percentile", "cut").agg(
+        F.coalesce(F.sum(F.when(~alarm, F.col("failures"))), F.lit(0)).alias("fn"),
+        F.coalesce(F.sum(F.when(alarm, F.col("others"))), F.lit(0)).alias("fp"),
+    )
     scored = scored.withColumn("cost", (F.col("fn") * COST_FN + F.col("fp") * COST_FP).cast("double"))
     w = Window.orderBy(F.col("cost"), F.col("sensor"), F.col("percentile"))
     return scored.select(

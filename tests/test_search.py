@@ -66,6 +66,26 @@ def test_smote_laws(spark, sf_dir):
     assert (plan["base_post_id"] != plan["neighbour_post_id"]).all()
 
 
+def test_neighbours_of_repeated_posts_are_the_nearest_by_id(spark, odd_dir):
+    import numpy as np
+
+    from kestrel.operators.similarity import blocked_top_k
+
+    vectors, _ = retrieval._doc_vectors(spark, odd_dir)
+    minor = vectors.where("label = 1").select("id", "indices", "values")
+    got = blocked_top_k(minor, minor, k=5, metric="euclidean", dim=retrieval.MAX_FEATURES, exclude_self=True, cell_rows=100).toPandas()
+    rows = minor.toPandas().sort_values("id")
+    dense = np.zeros((len(rows), retrieval.MAX_FEATURES))
+    for row, indices, values in zip(dense, rows["indices"], rows["values"]):
+        row[list(indices)] = np.round(values, 12)
+    ids = rows["id"].to_numpy()
+    found = got.sort_values("rank").groupby("query_id")["match_id"].apply(list)
+    for query_id, row in zip(ids, dense):
+        distance = np.round(((dense - row) ** 2).sum(axis=1), 10)
+        order = [int(ids[i]) for i in np.lexsort((ids, distance)) if ids[i] != query_id][:5]
+        assert found[query_id] == order, query_id
+
+
 def test_randomized_basis_matches_exact_svd(spark):
     import numpy as np
 

@@ -64,3 +64,17 @@ def test_pacf_matches_yule_walker(spark, sf_dir):
             mat = np.array([[r[abs(i - j)] for j in range(k)] for i in range(k)])
             phi = np.linalg.solve(mat, r[1 : k + 1])
             assert abs(phi[-1] - got[k]) < 1e-8
+
+
+def test_seasonal_fit_recovers_known_coefficients():
+    from kestrel.plans.sales.forecast import fit_seasonal
+
+    rng = np.random.default_rng(5)
+    a, sa, m, sm = 0.5, 0.3, -0.4, -0.6
+    e, w = rng.normal(size=6000), np.zeros(6000)
+    for t in range(8, 6000):
+        w[t] = a * w[t - 1] + sa * w[t - 7] - a * sa * w[t - 8] + e[t] + m * e[t - 1] + sm * e[t - 7] + m * sm * e[t - 8]
+    # An autoregressive and a moving term of like size nearly cancel, so they are compared by their effect.
+    found = fit_seasonal(w, 7)
+    assert abs((found[0] + found[2]) - (a + m)) < 0.05 and abs((found[1] + found[3]) - (sa + sm)) < 0.05
+    assert np.abs(found - [a, sa, m, sm]).max() < 0.2
