@@ -65,20 +65,22 @@ def summarise(docs: DataFrame, size: int) -> DataFrame:
 
 
 def merge_sketch(rows: DataFrame) -> np.ndarray:
-    """The summed counters, of fixed size. Tasks add up their parts as they stream in."""
+    """How frequent the words of each slot are, in 8 levels per doubling: one byte per slot,
+    so that Spark's driver and every task hold 4 MB. Tasks add up their parts as they stream in."""
 
     def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         unpack, sums = zstandard.ZstdDecompressor(), {}
         for batch in batches:
             for part, data in zip(batch["part"], batch["counts"]):
                 sums[part] = sums.get(part, 0) + np.frombuffer(unpack.decompress(data), dtype=np.int32).astype(np.int64)
-        yield pd.DataFrame({"part": list(sums), "counts": [s.tobytes() for s in sums.values()]})
+        levels = [np.minimum(8 * np.log2(1 + s), 255).astype(np.uint8).tobytes() for s in sums.values()]
+        yield pd.DataFrame({"part": list(sums), "counts": levels})
 
     merged = rows.where("part >= 0").select("part", "counts").repartition(SKETCH_PARTS, "part").mapInPandas(add, "part int, counts binary")
-    total = np.zeros((SKETCH_PARTS, SLOTS // SKETCH_PARTS), dtype=np.int64)
+    levels = np.zeros((SKETCH_PARTS, SLOTS // SKETCH_PARTS), dtype=np.uint8)
     for row in merged.collect():
-        total[row.part] = np.frombuffer(row.counts, dtype=np.int64)
-    return total.ravel()
+        levels[row.part] = np.frombuffer(row.counts, dtype=np.uint8)
+    return levels.ravel()
 
 
 def prefixes(docs: DataFrame, size: int, percent: int, frequency: np.ndarray) -> DataFrame:
