@@ -3,7 +3,7 @@ per-class reports, subgroup recall, losses and a class-balanced training sample.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kestrel.operators.metrics import confusion_matrix, safe_ratio
@@ -28,6 +28,16 @@ def latest_predictions(predictions: DataFrame) -> DataFrame:
     return latest.where(F.col("probs").isNotNull())
 
 
+def tier_of(predicted: Column, confidence: Column) -> Column:
+    """Where a scan goes: the dangerous class always to review, others by confidence."""
+    return (
+        F.when(predicted == DANGEROUS, "review")
+        .when(confidence >= AUTO_CONFIDENCE, "automatic")
+        .when(confidence >= REVIEW_CONFIDENCE, "review")
+        .otherwise("reject")
+    )
+
+
 def triage(images: DataFrame, predictions: DataFrame) -> DataFrame:
     """Predicted class, confidence and tier for every scored image and model: the dangerous
     class always goes to review, others by confidence."""
@@ -36,13 +46,9 @@ def triage(images: DataFrame, predictions: DataFrame) -> DataFrame:
     idx = F.array_position("probs", conf)
     names = F.array(*[F.lit(c) for c in CLASSES])
     predicted = F.element_at(names, idx.cast("int"))
-    tier = (
-        F.when(predicted == DANGEROUS, "review")
-        .when(conf >= AUTO_CONFIDENCE, "automatic")
-        .when(conf >= REVIEW_CONFIDENCE, "review")
-        .otherwise("reject")
+    scored = latest.select(
+        "image_id", "model", "probs", predicted.alias("predicted_label"), conf.alias("confidence"), tier_of(predicted, conf).alias("tier")
     )
-    scored = latest.select("image_id", "model", "probs", predicted.alias("predicted_label"), conf.alias("confidence"), tier.alias("tier"))
     return scored.join(images.select("image_id", F.col("label").alias("true_label")), "image_id", "left")
 
 
