@@ -135,8 +135,10 @@ def robust_distances(rows: DataFrame) -> DataFrame:
     """Adds ``distance`` to rows with a group key ``grp`` (not null) and statistics ``x``.
 
     The first core is the texts nearest to the group's medians; each step then takes the
-    three quarters nearest to the last estimate. Groups differ in nothing but their key."""
-    medians = rows.groupBy("grp").agg(*[F.percentile_approx(F.col("x")[i], 0.5, 1000).alias(f"m{i}") for i in range(DIMENSIONS)])
+    three quarters nearest to the last estimate. Groups differ in nothing but their key. What
+    holds one row per group is written, so that Spark knows its size and can broadcast it
+    rather than send a large group's rows to one task."""
+    medians = rows.groupBy("grp").agg(*[F.percentile_approx(F.col("x")[i], 0.5, 1000).alias(f"m{i}") for i in range(DIMENSIONS)]).transform(materialize, "medians")
     spread = np.eye(DIMENSIONS).ravel() / SCALE_FLOOR**2
     estimate = medians.select(
         F.col("grp").alias("of"), F.array(*[f"m{i}" for i in range(DIMENSIONS)]).alias("mean"), F.array(*map(F.lit, map(float, spread))).alias("inverse")
@@ -167,7 +169,7 @@ def judge_documents(docs: DataFrame) -> DataFrame:
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     rows = counts.withColumn("base_failed", failed)
     passed = rows.where("not base_failed")
-    sizes = passed.groupBy(F.col("lang").alias("l"), F.col("source").alias("s")).agg(F.count("*").alias("group_rows"))
+    sizes = passed.groupBy(F.col("lang").alias("l"), F.col("source").alias("s")).agg(F.count("*").alias("group_rows")).transform(materialize, "groups")
     name = {"ignoreNullFields": "false"}
     grouped = passed.join(sizes, F.col("lang").eqNullSafe(F.col("l")) & F.col("source").eqNullSafe(F.col("s"))).select(
         "doc_id",
