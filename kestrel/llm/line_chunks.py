@@ -1,98 +1,66 @@
-"""Removal of passages that repeat across the corpus, by content-defined chunks of lines.
+"""Removal of passages that repeat across the corpus, by runs of neighbouring lines.
 
-A rolling hash over the hashes of neighbouring lines decides where a chunk ends, so the same
-passage is cut alike wherever it stands, and inserted lines shift no later boundary. A long
-line is a chunk of its own. Chunks are matched by hash and compared byte by byte with the
-occurrence that stays; a match then grows over equal lines next to it. What adds up to a
-passage is removed; a lone short line that many texts share stays.
+A run is the shortest stretch of lines that reaches PASSAGE_WORDS words, from each line on and
+up to each line. Any repeated passage of so many words is covered by the runs inside it,
+however its lines are cut and whatever stands around it. Runs are matched by hash and compared
+byte by byte with the occurrence that stays. A lone short line that many texts share stays.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import groupby, takewhile
+from itertools import groupby
 
+import numpy as np
 import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.llm.text import encode
+from kestrel.llm.text import SpanHasher, encode
 from kestrel.session import materialize
 from kestrel.sources.tables import read_table
 
-WINDOW = 2  # lines that the rolling hash covers
-MEAN_LINES = 3  # a boundary follows one line in so many
-LONG_LINE = 30  # words from which a line is a chunk of its own
 PASSAGE_WORDS = 30  # least words in a row that count as a repeated passage
-AROUND = 6  # short lines on either side that a match can grow over
-FOUND = "__repeated_chunks"
-
-_MASK = (1 << 64) - 1
-_FACTOR = 0x9E3779B97F4A7C15
-
-
-def chunk_bounds(lines: list[bytes]) -> list[tuple[int, int]]:
-    """Half-open line ranges that cover all lines in order."""
-    bounds, start, recent, rolling = [], 0, [], 0
-    for at, line in enumerate(lines):
-        if is_long(line):
-            if start < at:
-                bounds.append((start, at))
-            bounds.append((at, at + 1))
-            start, recent, rolling = at + 1, [], 0
-            continue
-        digest = xxhash.xxh3_64_intdigest(line)
-        recent.append(digest)
-        rolling = (rolling * _FACTOR + digest) & _MASK
-        if len(recent) > WINDOW:
-            rolling = (rolling - recent.pop(0) * pow(_FACTOR, WINDOW, 1 << 64)) & _MASK
-        if ((rolling * _FACTOR & _MASK) >> 32) % MEAN_LINES == 0:
-            bounds.append((start, at + 1))
-            start = at + 1
-    if start < len(lines):
-        bounds.append((start, len(lines)))
-    return bounds
-
-
-def is_long(line: bytes) -> bool:
-    return len(line) >= 2 * LONG_LINE and len(line.split(None, LONG_LINE)) >= LONG_LINE
-
-
-def chunks_of(lines: list[bytes]) -> Iterator[tuple[int, int, int, bytes]]:
-    """(number, first line, end, bytes) of the chunks that hold words."""
-    for number, (start, end) in enumerate(chunk_bounds(lines)):
-        data = b"\n".join(lines[start:end])
-        if data and not data.isspace():
-            yield number, start, end, data
-
-
-def surroundings(lines: list[bytes], start: int, end: int) -> tuple[list[bytes], list[bytes]]:
-    """The short lines before a chunk, nearest first, and after it, up to a long one."""
-    before = takewhile(lambda x: not is_long(x), reversed(lines[max(0, start - AROUND) : start]))
-    return list(before), list(takewhile(lambda x: not is_long(x), lines[end : end + AROUND]))
+FOUND = "__repeated_runs"
+
+
+def runs_of(lines: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """First lines and ends of the shortest runs of PASSAGE_WORDS words from and up to each line."""
+    words = np.cumsum([0] + [len(line.split()) for line in lines])
+    ends = np.searchsorted(words, words[:-1] + PASSAGE_WORDS)
+    starts = np.searchsorted(words, words[1:] - PASSAGE_WORDS, side="right") - 1
+    at = np.arange(len(lines))
+    onward, back = ends <= len(lines), starts >= 0
+    runs = np.concatenate([np.stack([at[onward], ends[onward]], axis=1), np.stack([starts[back], at[back] + 1], axis=1)])
+    return tuple(np.unique(runs, axis=0).T) if len(runs) else (at[:0], at[:0])
+
+
+def fewest_runs(runs: list) -> list:
+    """As few of the repeated runs as cover the same lines. A run counts from its line ``since``."""
+    chosen, covered, best = [], 0, None
+    for run in sorted(runs, key=lambda r: (r["since"], r["end"])):
+        if best is not None and run["since"] > covered:
+            chosen.append(best)
+            covered, best = best["end"], None
+        covered = max(covered, run["since"]) if best is None else covered
+        if run["end"] > (covered if best is None else best["end"]):
+            best = run
+    return chosen if best is None else [*chosen, best]
 
 
 def remove_passages(text: str | None, repeats: list | None) -> tuple[str | None, int]:
-    """The text without repeated passages, and how many lines went. ``repeats`` has a chunk's
-    number and the bytes, before and after of the occurrence that stays."""
+    """The text without repeated passages, and how many lines went. ``repeats`` has a run's
+    first line, the line since which it may go, and the bytes of the occurrence that stays."""
     if text is None or repeats is None or not len(repeats):
         return text, 0
     lines = encode(text).split(b"\n")
-    known: dict[int, list] = {}
-    for repeat in repeats:
-        known.setdefault(repeat["chunk"], []).append(repeat)
     again = [False] * len(lines)
-    for number, start, end, data in chunks_of(lines):
-        for repeat in known.get(number, ()):
-            if bytes(repeat["bytes"]) == data:
-                again[start:end] = [True] * (end - start)
-                for at, step, near in ((start - 1, -1, repeat["before"]), (end, 1, repeat["after"])):
-                    for line in near:
-                        if not 0 <= at < len(lines) or lines[at] != bytes(line):
-                            break
-                        again[at] = True
-                        at += step
+    for repeat in repeats:
+        data = bytes(repeat["bytes"])
+        end = repeat["start"] + data.count(b"\n") + 1
+        if b"\n".join(lines[repeat["start"] : end]) == data:
+            again[repeat["since"] : end] = [True] * (end - repeat["since"])
     kept, removed = [], 0
     for repeated, run in groupby(zip(again, lines), key=lambda x: x[0]):
         run = [line for _, line in run]
@@ -103,23 +71,34 @@ def remove_passages(text: str | None, repeats: list | None) -> tuple[str | None,
     return b"\n".join(kept).decode("utf-8", "surrogatepass"), removed
 
 
-def _all_chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _all_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        rows = [
-            (doc_id, number, xxhash.xxh3_64_intdigest(data) - (1 << 63))
-            for doc_id, text in zip(batch["doc_id"], batch["text"])
-            for number, _, _, data in chunks_of(encode(text).split(b"\n"))
-        ]
-        yield pd.DataFrame(rows, columns=["doc_id", "chunk", "hash"])
+        found = []
+        for text in batch["text"]:
+            lines = encode(text).split(b"\n")
+            starts, ends = runs_of(lines)
+            hashes = SpanHasher(np.array([xxhash.xxh3_64_intdigest(line) for line in lines], dtype=np.uint64))(starts, ends)
+            found.append((starts, ends, hashes.view(np.int64)))
+        if found:
+            starts, ends, hashes = (np.concatenate(x) for x in zip(*found))
+            ids = batch["doc_id"].repeat([len(f[0]) for f in found]).to_numpy()
+            yield pd.DataFrame({"doc_id": ids, "start": starts, "end": ends, "hash": hashes})
+
+
+def _chosen(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    columns = ["start", "since", "hash", "keeper_id", "keeper_start", "keeper_end"]
+    for batch in batches:
+        rows = [(doc_id, *[run[c] for c in columns]) for doc_id, runs in zip(batch["doc_id"], batch["runs"]) for run in fewest_runs(runs)]
+        yield pd.DataFrame(rows, columns=["doc_id", *columns])
 
 
 def _originals(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         rows = []
         for text, wanted in zip(batch["text"], batch["wanted"]):
-            hashes, lines = {w["chunk"]: w["hash"] for w in wanted}, encode(text).split(b"\n")
-            rows += [(hashes[number], data, *surroundings(lines, start, end)) for number, start, end, data in chunks_of(lines) if number in hashes]
-        yield pd.DataFrame(rows, columns=["hash", "bytes", "before", "after"])
+            lines = encode(text).split(b"\n")
+            rows += [(w["hash"], b"\n".join(lines[w["keeper_start"] : w["keeper_end"]])) for w in wanted]
+        yield pd.DataFrame(rows, columns=["hash", "bytes"])
 
 
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:
@@ -132,23 +111,30 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     doc_id are left as they are."""
     id_type = docs.schema["doc_id"].dataType.simpleString()
     texts = docs.where("doc_id is not null").select("doc_id", "text")
-    chunks = texts.mapInPandas(_all_chunks, f"doc_id {id_type}, chunk int, hash long").transform(materialize, "chunks")
-    first = F.min(F.struct("doc_id", "chunk"))
-    keepers = chunks.groupBy("hash").agg(first.alias("keeper"), F.max(F.struct("doc_id", "chunk")).alias("last")).where("keeper < last")
-    wanted = keepers.groupBy(F.col("keeper.doc_id").alias("doc_id")).agg(F.collect_list(F.struct("keeper.chunk", "hash")).alias("wanted"))
-    originals = (
-        texts.join(wanted, "doc_id")
-        .select("text", "wanted")
-        .mapInPandas(_originals, "hash long, bytes binary, before array<binary>, after array<binary>")
-        .dropDuplicates(["hash"])
+    runs = texts.mapInPandas(_all_runs, f"doc_id {id_type}, start int, end int, hash long").transform(materialize, "runs")
+    place = F.struct("doc_id", "start")
+    keepers = runs.groupBy("hash").agg(F.min(place).alias("keeper"), F.max(place).alias("last")).where("keeper < last")
+    # An occurrence that overlaps the one that stays, in the same text, may go from its end on.
+    length = F.col("end") - F.col("start")
+    kept_end = F.col("keeper.start") + length
+    since = F.when(F.col("doc_id") == F.col("keeper.doc_id"), F.greatest("start", kept_end)).otherwise(F.col("start"))
+    run = F.struct(
+        "start", "end", since.alias("since"), "hash", F.col("keeper.doc_id").alias("keeper_id"), F.col("keeper.start").alias("keeper_start"), kept_end.alias("keeper_end")
+    )
+    chosen = (
+        runs.join(keepers, "hash")
+        .where(place != F.col("keeper"))
+        .groupBy("doc_id")
+        .agg(F.collect_set(run).alias("runs"))
+        .mapInPandas(_chosen, f"doc_id {id_type}, start int, since int, hash long, keeper_id {id_type}, keeper_start int, keeper_end int")
+        .transform(materialize, "chosen")
     )
+    wanted = chosen.groupBy(F.col("keeper_id").alias("doc_id")).agg(F.collect_set(F.struct("hash", "keeper_start", "keeper_end")).alias("wanted"))
+    originals = texts.join(wanted, "doc_id").select("text", "wanted").mapInPandas(_originals, "hash long, bytes binary").dropDuplicates(["hash"])
     repeats = (
-        chunks.join(keepers, "hash")
-        .where(F.struct("doc_id", "chunk") != F.col("keeper"))
-        .select("doc_id", "chunk", "hash")
-        .join(originals, "hash")
+        chosen.join(originals, "hash")
         .groupBy(F.col("doc_id").alias(f"{FOUND}_id"))
-        .agg(F.collect_set(F.struct("chunk", "bytes", "before", "after")).alias(FOUND))
+        .agg(F.collect_list(F.struct("start", "since", "bytes")).alias(FOUND))
     )
 
     @F.pandas_udf("text string, removed int")

@@ -53,10 +53,29 @@ def test_line_dedup_keeps_first_occurrence(spark, words):
 
 def test_line_dedup_compares_bytes(words):
     text = words(3, 40)
-    number, start, end, data = next(line_chunks.chunks_of(text.encode().split(b"\n")))
-    near = dict(zip(("before", "after"), line_chunks.surroundings(text.encode().split(b"\n"), start, end)))
-    assert line_chunks.remove_passages(text, [{"chunk": number, "bytes": b"other", **near}]) == (text, 0)
-    assert line_chunks.remove_passages(text, [{"chunk": number, "bytes": data, **near}]) == ("", 4)
+    lines = text.encode().split(b"\n")
+    start, end = max(zip(*line_chunks.runs_of(lines)), key=lambda run: run[1])
+    assert line_chunks.remove_passages(text, [{"start": start, "since": start, "bytes": b"other"}]) == (text, 0)
+    assert line_chunks.remove_passages(text, [{"start": start, "since": start, "bytes": b"\n".join(lines[start:end])}]) == ("", 4)
+
+
+def test_line_dedup_finds_every_passage_among_short_lines(spark, words):
+    rows, left = [], {}
+    for k in range(60):
+        passage = words(1000 + k, 24 + 12 * (k % 10) + 12).split("\n")
+        for copy in range(2):
+            around = [words(5000 + 4 * k + 2 * copy + side, 36).split("\n") for side in range(2)]
+            rows.append((2 * k + copy, "\n".join([*around[0], *passage, *around[1]]), "en", "a"))
+            left[2 * k + copy] = "\n".join([*around[0], *(passage if copy == 0 else []), *around[1]])
+    found = line_chunks.remove_repeated_passages(spark.createDataFrame(rows, COLUMNS)).collect()
+    assert {r.doc_id: r.text for r in found} == left
+
+
+def test_line_dedup_keeps_one_whole_passage_of_a_refrain(spark, words):
+    line = words(9, 12)
+    rows = [(n, "\n".join([f"{n} " + line] * n), "en", "a") for n in (2, 3, 4, 5, 9)]
+    found = line_chunks.remove_repeated_passages(spark.createDataFrame(rows, COLUMNS)).collect()
+    assert {r.doc_id: r.text.count("\n") + 1 for r in found} == {2: 2, 3: 3, 4: 4, 5: 5, 9: 3}
 
 
 @pytest.mark.parametrize(("size", "percent"), [(3, 90), (5, 80)])
