@@ -6,7 +6,8 @@ count, within which a word's share follows its count, and words never seen form
 
 The counts are too many for one machine, so texts are numbered in blocks of bounded size, with
 a vocabulary each, and a block gets the counts of its own words only. Tasks train the network
-on a fixed share of their passages, and their weights are averaged after each round.
+on all passages of their texts, dealt over the rounds, and their weights are averaged after
+each round.
 """
 
 from __future__ import annotations
@@ -28,7 +29,6 @@ BLOCK_BYTES = 24_000_000  # of text, after which a task begins a new block
 WORDS = 48 * CLASS_WORDS  # words with their own representation, the end mark included
 COUNT_CLASSES = 48  # class k holds counts of k binary digits
 PASSAGE = 128  # tokens in a training passage
-SHARE = 4  # one passage in so many is trained on
 ROUNDS = 3
 END = 0  # stands for the end mark among word hashes
 
@@ -75,34 +75,36 @@ def _digits(counts: np.ndarray) -> np.ndarray:
     return np.frexp(counts.astype(float))[1] * (counts > 0)
 
 
-def _practice(ids: np.ndarray, targets: np.ndarray) -> np.ndarray:
-    """Inputs and targets of a text's share of training passages, one pair after the other. The
-    short rest of a text is filled up with its own beginning, after its end mark."""
+def training_passages(ids: np.ndarray, fresh: np.ndarray) -> np.ndarray:
+    """(passages, 2, PASSAGE): inputs and targets of a whole text. The targets at ``fresh`` are one
+    class lower than their ids. The short rest of a text is filled up with its own beginning,
+    after its end mark."""
+    targets = ids.copy()
+    targets[fresh] -= 1
     before = np.concatenate([[END], ids[:-1]])
-    first = int(ids[:PASSAGE].sum()) % SHARE
-    spans = [slice(k, k + PASSAGE) for k in range(first * PASSAGE, len(ids), SHARE * PASSAGE)]
-    return np.concatenate([np.resize(x[s], PASSAGE) for s in spans for x in (before, targets)] or [ids[:0]]).astype(np.int16)
+    spans = [slice(k, k + PASSAGE) for k in range(0, len(ids), PASSAGE)]
+    return np.array([[np.resize(x[s], PASSAGE) for x in (before, targets)] for s in spans], dtype=np.int16)
 
 
 def _encode_block(texts: pd.DataFrame, known: np.ndarray, own: np.ndarray, shares: np.ndarray, total: int, types: int) -> pd.DataFrame:
-    """Ids of each text, its log-share inside the count classes, its base score and its training
-    passages. ``known`` has the count and ``own`` the id, or -1, of each word of the block."""
+    """Ids of each text, its log-share inside the count classes, its base score and where its
+    training targets differ. ``known`` has the count and ``own`` the id, or -1, of each word of the block."""
     codes, lengths = np.concatenate(texts["codes"].to_numpy()), texts["codes"].str.len().to_numpy()
     ends = np.cumsum(lengths)
     starts = ends - lengths
     ids = np.where(own >= 0, own, WORDS + _digits(known))
-    # In training a word is met as if this text had not been counted yet.
-    unmet = np.where(own >= 0, own, WORDS + _digits(np.maximum(known - 1, 0)))
+    # In training a word is met as if it had been counted once less, which may be a class lower.
+    lower = (own < 0) & (_digits(np.maximum(known - 1, 0)) < _digits(known))
     inside = np.where(own >= 0, 0.0, np.log10((known + 1) / shares[_digits(known)]))
     base = np.log10((known + 1) / (total + types + 1))
     rows = np.split(ids[codes].astype(np.int16), ends[:-1])
-    practice = [_practice(r, unmet[c]) if t else None for r, c, t in zip(rows, texts["codes"], texts["training"])]
+    fresh = [np.flatnonzero(lower[c]).astype(np.int32) if t else None for c, t in zip(texts["codes"], texts["training"])]
     return pd.DataFrame(
         {
             "doc_id": texts["doc_id"].to_numpy(),
             "training": texts["training"].to_numpy(),
             "ids": rows,
-            "practice": practice,
+            "fresh": fresh,
             "inside": np.add.reduceat(inside[codes], starts),
             "base_score": np.add.reduceat(base[codes], starts),
             "n_known": np.add.reduceat((known > 0)[codes].astype(np.int64), starts),
@@ -126,8 +128,8 @@ def _local_training(weights: Broadcast, turn: int) -> Callable[[Iterator[pd.Data
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         trained, passages = weights.value, 0
         for batch in batches:
-            found = [p for p in batch["practice"] if p is not None]
-            pairs = np.concatenate([*found, np.empty(0, dtype=np.int16)]).reshape(-1, 2, PASSAGE)[turn::ROUNDS].astype(np.int64)
+            found = [training_passages(ids, fresh) for ids, fresh in zip(batch["ids"], batch["fresh"])]
+            pairs = np.concatenate([*found, np.empty((0, 2, PASSAGE), dtype=np.int16)])[turn::ROUNDS].astype(np.int64)
             if len(pairs):
                 trained = train(trained, pairs[:, 0], pairs[:, 1], seed=turn)
                 passages += len(pairs)
@@ -146,13 +148,13 @@ def _average(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"passages": [passages], "weights": [(total / passages).astype(np.float32).tobytes()]})
 
 
-def train_rounds(practice: DataFrame, weights: Weights) -> Weights:
+def train_rounds(texts: DataFrame, weights: Weights) -> Weights:
     """Rounds of local training per task with averaged weights in between. Averages are taken
     over a few streams first, so the driver gets a fixed number of weight vectors."""
     kind = "passages double, weights binary"
     for turn in range(ROUNDS):
-        local = _local_training(practice.sparkSession.sparkContext.broadcast(weights), turn)
-        parts = practice.mapInPandas(local, kind).repartition(8).mapInPandas(_average, kind).collect()
+        local = _local_training(texts.sparkSession.sparkContext.broadcast(weights), turn)
+        parts = texts.mapInPandas(local, kind).repartition(8).mapInPandas(_average, kind).collect()
         if parts:
             n = sum(p.passages for p in parts)
             mean = sum(np.frombuffer(p.weights, dtype=np.float32).astype(float) * (p.passages / n) for p in parts)
@@ -200,7 +202,7 @@ def text_log_probabilities(docs: DataFrame, training: Column) -> DataFrame:
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     told = found.select(F.col("block").alias("of_block"), "at", "word").join(seen, "word", "left").select("of_block", "at", "word", F.coalesce("total", F.lit(0)).alias("total"))
-    arrays = "ids array<smallint>, practice array<smallint>"
+    arrays = "ids array<smallint>, fresh array<int>"
     sums = "inside double, base_score double, n_known long, n_tokens long"
     encoded = (
         texts.groupBy("block")
@@ -208,7 +210,7 @@ def text_log_probabilities(docs: DataFrame, training: Column) -> DataFrame:
         .applyInPandas(encode_block, f"doc_id {kind}, training boolean, {arrays}, {sums}")
         .transform(materialize, "encoded")
     )
-    weights = spark.sparkContext.broadcast(train_rounds(encoded.where("training").select("practice"), initial_weights(counts, WORDS)))
+    weights = spark.sparkContext.broadcast(train_rounds(encoded.where("training").select("ids", "fresh"), initial_weights(counts, WORDS)))
 
     def apply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

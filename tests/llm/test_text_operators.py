@@ -212,6 +212,21 @@ def test_scores_do_not_depend_on_lanes():
     assert np.allclose(together, [gated_network.score(w, [t], 0)[0] for t in texts], rtol=1e-5)
 
 
+@pytest.mark.parametrize("length", [1, 5, 128, 129, 1000])
+def test_language_model_trains_on_whole_texts(length):
+    ids = np.arange(1, length + 1, dtype=np.int16)
+    inputs, targets = recurrent_lm.training_passages(ids, np.array([0])).transpose(1, 0, 2).reshape(2, -1)
+    assert targets[:length].tolist() == [0, *ids[1:]]
+    assert inputs[:length].tolist() == [recurrent_lm.END, *ids[:-1]]
+
+
+def test_language_model_learns_from_short_texts(spark):
+    texts = spark.createDataFrame([([k, 0], []) for k in range(1, 13)], "ids array<smallint>, fresh array<int>").coalesce(1)
+    start = gated_network.initial_weights(np.ones(recurrent_lm.WORDS + recurrent_lm.COUNT_CLASSES), recurrent_lm.WORDS)
+    moved = (recurrent_lm.train_rounds(texts, start)["embed"] != start["embed"]).any(axis=1)
+    assert moved[:13].all() and not moved[13:].any()
+
+
 def test_language_model_beats_word_counts(spark, words):
     rows = [(k, words(k, 200), "en", "a") for k in range(200)]
     scored = recurrent_lm.text_log_probabilities(spark.createDataFrame(rows, COLUMNS), F.col("doc_id") % 4 > 0).collect()
