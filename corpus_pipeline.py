@@ -1,11 +1,14 @@
 """From raw documents to token ids of a training mix, in five stages.
 
 Each stage takes the documents that the one before it kept, and writes what it keeps itself.
+Decisions are applied by a number that each row has of its own, so rows that repeat a doc_id or
+have none are documents like others.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,29 +22,60 @@ from kestrel.session import materialize
 from kestrel.sources.tables import read_table
 
 
+NUMBER = "row_number_in_corpus"
+
+
+def number_rows(docs: DataFrame) -> DataFrame:
+    """Adds NUMBER, from 0 in the order of doc_id, null last, unless the rows have it already.
+    Written once, so every later read sees the same numbers."""
+    if NUMBER in docs.columns:
+        return docs
+    ordered = docs.orderBy(F.asc_nulls_last("doc_id"), F.xxhash64(*docs.columns))
+    written = ordered.withColumn(NUMBER, F.monotonically_increasing_id()).transform(materialize, "numbered")
+    # The upper bits hold the partition; what came before it makes numbers independent of the cuts.
+    part = F.shiftright(NUMBER, 33)
+    counts = sorted(written.groupBy(part.alias("part")).count().collect())
+    before = [(row["part"], n) for row, n in zip(counts, accumulate([row["count"] for row in counts], initial=0))]
+    offsets = docs.sparkSession.createDataFrame(before, "part long, before long")
+    place = F.col("before") + F.col(NUMBER).bitwiseAND(F.lit((1 << 33) - 1))
+    return written.join(F.broadcast(offsets), part == F.col("part")).select(*docs.columns, place.alias(NUMBER))
+
+
+def by_number(docs: DataFrame) -> DataFrame:
+    """The documents with their numbers as doc_id."""
+    return docs.drop("doc_id").withColumnRenamed(NUMBER, "doc_id")
+
+
 def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops the documents that the quality rules reject."""
-    return docs.join(judge_documents(docs).where("kept").select("doc_id"), "doc_id", "left_semi")
+    docs = number_rows(docs)
+    kept = judge_documents(by_number(docs)).where("kept").select(F.col("doc_id").alias(NUMBER))
+    return docs.join(kept, NUMBER, "left_semi")
 
 
 def remove_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Takes repeated passages out of the texts; no document goes."""
-    cleaned = remove_repeated_passages(docs).select(*docs.columns)
-    return cleaned.withColumn("n_chars", F.length("text").cast("long"))
+    docs = number_rows(docs)
+    given = docs.withColumnRenamed("doc_id", "given_id").withColumnRenamed(NUMBER, "doc_id")
+    cleaned = remove_repeated_passages(given).withColumnRenamed("doc_id", NUMBER).withColumnRenamed("given_id", "doc_id")
+    return cleaned.select(*docs.columns).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keeps the first document of each group of near duplicates."""
-    kept = similar_groups(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    docs = number_rows(docs)
+    kept = similar_groups(by_number(docs)).where("doc_id = component_id").select(F.col("doc_id").alias(NUMBER))
+    return docs.join(kept, NUMBER, "left_semi")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Repeats or leaves out documents until sources have their target shares of words."""
-    sizes = document_sizes(docs)
-    copies = mix_documents(sizes, word_targets(sizes)).where("copies > 0").select("doc_id", "copies")
-    repeated = docs.join(copies, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
-    return repeated.select(*docs.columns)
+    """Repeats or leaves out documents until sources have their target shares of words. Copies
+    are rows of their own, so the numbers go."""
+    docs = number_rows(docs)
+    sizes = document_sizes(by_number(docs))
+    copies = mix_documents(sizes, word_targets(sizes)).where("copies > 0").select(F.col("doc_id").alias(NUMBER), "copies")
+    repeated = docs.join(copies, NUMBER).withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
+    return repeated.select(*[c for c in docs.columns if c != NUMBER])
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
