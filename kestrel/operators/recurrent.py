@@ -138,20 +138,17 @@ def train_gru(
         ep = min(per_round, epochs - done)
         b = sc.broadcast(params)
         fn = ML.local_sgd(_fresh_adam(), ep, batch, lr, seed, to_xy)(b, r)
-        results = table.groupBy("shard").applyInPandas(fn, ML.TRAINED).collect()
+        flat, losses = ML.train_shards(table, fn, ep)
         b.unpersist()
-        total = sum(row["n"] for row in results)
-        flat = sum(np.asarray(row["weights"]) * row["n"] for row in results) / total
         params = ML._unflatten(params, flat)
-        for e in range(ep):
-            history.append(sum(row["losses"][e] * row["n"] for row in results) / total)
+        history += losses
         done += ep
         r += 1
     return params, history
 
 
 class _fresh_adam:
-    """A step function whose Adam state starts empty in each task."""
+    """A step function whose Adam state starts empty in each shard."""
 
     def __init__(self):
         self.state: dict = {}

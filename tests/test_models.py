@@ -122,6 +122,12 @@ def test_shards_do_not_depend_on_size_or_layout(spark):
     assert len(losses) == 4 and np.isfinite(params["W1"]).all()
 
 
+def test_shards_stay_bounded_even_for_equal_rows(spark):
+    rows = spark.range(400_000).select(F.array(F.lit(1.0)).alias("x"), (F.col("id") % 2).cast("double").alias("y"))
+    sizes = [r["count"] for r in ML.staged_training_table(rows).groupBy("shard").count().collect()]
+    assert sum(sizes) == 400_000 and max(sizes) < 1.1 * ML.SHARD_ROWS
+
+
 def test_split_is_the_same_for_any_shuffle(spark, small_dir):
     found = []
     for partitions in ("4", "7"):
