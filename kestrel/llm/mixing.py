@@ -105,6 +105,7 @@ def mix_documents(docs: DataFrame, targets: DataFrame, base: Column | None = Non
         .select("source", "size", "base", "n", "target")
         .groupBy("source")
         .applyInPandas(_solve_source, "source string, size long, base double, n long, rate double, copies long")
+        .transform(materialize, "cells")
         .select(*[F.col(c).alias(f"cell_{c}") for c in ("source", "size", "base", "n", "rate", "copies")])
     )
     draw = F.xxhash64(F.col("doc_id").cast("string"))
@@ -112,7 +113,14 @@ def mix_documents(docs: DataFrame, targets: DataFrame, base: Column | None = Non
         solved,
         F.col("source").eqNullSafe(F.col("cell_source")) & (F.col("size") == F.col("cell_size")) & (F.col("base") == F.col("cell_base")),
     ).withColumn("part", F.pmod(draw, F.ceil(F.col("cell_n") / CELL_ROWS)))
-    place = F.row_number().over(Window.partitionBy("source", "size", "base", "part").orderBy(draw, "doc_id"))
+    # A part goes on counting where the one before it ended, so that a cell gets its exact copies.
+    parts = placed.where(F.col("cell_n") > CELL_ROWS).groupBy("source", "size", "base", "part").agg(F.count("*").alias("part_n"))
+    earlier = Window.partitionBy("source", "size", "base").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    begins = parts.select(*[F.col(c).alias(f"part_{c}") for c in ("source", "size", "base", "part")], F.sum("part_n").over(earlier).alias("before"))
+    same = [F.col(c).eqNullSafe(F.col(f"part_{c}")) for c in ("source", "size", "base", "part")]
+    placed = placed.join(begins, same, "left")
+    within = F.row_number().over(Window.partitionBy("source", "size", "base", "part").orderBy(draw, "doc_id"))
+    place = F.coalesce("before", F.lit(0)) + within
     share = F.col("cell_copies") / F.col("cell_n")
     copies = F.floor(place * share + 1e-9) - F.floor((place - 1) * share + 1e-9)
     return placed.withColumn("copies", copies.cast("long")).join(t, F.col("source").eqNullSafe(F.col("of"))).select(

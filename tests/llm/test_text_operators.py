@@ -121,6 +121,13 @@ def test_mix_meets_targets(spark):
     assert sorted(mixed) == sorted(mixing.mix_documents(sizes.repartition(3), mixing.word_targets(sizes)).collect())
 
 
+def test_mix_is_exact_for_many_documents_of_one_size(spark):
+    sizes = spark.range(40_000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 2 == 0, "a").alias("source"), F.lit(10).cast("long").alias("size"))
+    mixed = mixing.mix_documents(sizes, mixing.word_targets(sizes))
+    for row in mixed.groupBy("source").agg(F.sum(F.col("size") * F.col("copies")).alias("taken"), F.max("target").alias("target")).collect():
+        assert abs(row.taken - row.target) <= 10
+
+
 def test_base_rates_tilt_together():
     words, base = np.array([100.0, 200.0, 50.0]), np.array([0.5, 1.0, 2.0])
     rates = mixing.tilted_rates(base, mixing.solve_multiplier(words, base, 500.0))
