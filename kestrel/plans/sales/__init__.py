@@ -58,14 +58,15 @@ def _indexed(series: DataFrame) -> DataFrame:
 
 
 def wma_backtest(series: DataFrame, horizon: int = 60, k: int = 5) -> DataFrame:
-    """Errors of the weighted moving average forecast on the last min(horizon, n - 1) days."""
+    """Errors of the weighted moving average forecast on the last min(horizon, n - 1) days.
+    A store with a single day has no such days and no errors."""
     known = series.groupBy(*KEY).agg(F.count("sales").alias("_k")).where("_k > 0").select(*KEY)
     s = _indexed(series.join(known, KEY, "left_semi"))
     s = s.withColumn("forecast", T.weighted_moving_average(KEY, "sale_date", "sales", k))
-    test = s.where(F.col("t") >= F.col("n") - F.least(F.lit(horizon), F.col("n") - 1))
-    e = F.col("sales") - F.col("forecast")
-    return test.groupBy(*KEY).agg(
-        F.count(F.lit(1)).cast("bigint").alias("n_days"),
+    tested = F.col("t") >= F.col("n") - F.least(F.lit(horizon), F.col("n") - 1)
+    e = F.when(tested, F.col("sales") - F.col("forecast"))
+    return s.groupBy(*KEY).agg(
+        F.count_if(tested).cast("bigint").alias("n_days"),
         F.avg(F.abs(e)).alias("mae"),
         F.sqrt(F.avg(e * e)).alias("rmse"),
         (100 * F.avg(F.when(F.col("sales") > 1, F.abs(e) / F.col("sales")))).alias("mape"),

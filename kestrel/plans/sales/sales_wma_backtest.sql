@@ -29,6 +29,5 @@ idx AS (
            + 4 * coalesce(lag(sales, 2) OVER w, 0) + 5 * coalesce(lag(sales, 1) OVER w, 0)) / 15 AS forecast
   FROM idx WINDOW w AS (PARTITION BY store_id ORDER BY sale_date)
 )
-SELECT store_id, count(*) AS n_days, avg(abs(sales - forecast)) AS mae, sqrt(avg((sales - forecast) * (sales - forecast))) AS rmse,
-       100 * avg(CASE WHEN sales > 1 THEN abs(sales - forecast) / sales END) AS mape
-FROM f WHERE k > 0 AND t >= n - least(60, n - 1) GROUP BY store_id
+SELECT store_id, count(e) AS n_days, avg(abs(e)) AS mae, sqrt(avg(e * e)) AS rmse, 100 * avg(CASE WHEN sales > 1 THEN abs(e) / sales END) AS mape
+FROM (SELECT *, CASE WHEN t >= n - least(60, n - 1) THEN sales - forecast END AS e FROM f WHERE k > 0) GROUP BY store_id

@@ -10,7 +10,7 @@ WITH m AS (
                 CASE WHEN tp + fn = 0 THEN 0.0 ELSE tp / (tp + fn) END AS recall FROM m
 ), w AS (
   SELECT model, CAST(floor(20000 * recall) AS BIGINT) AS caught,
-         CASE WHEN precision <> 0 THEN CAST(greatest(floor(100000 * recall * 0.2 / precision), floor(20000 * recall)) AS BIGINT) END AS flagged
+         CASE WHEN precision <> 0 THEN CAST(greatest(floor(100000 * recall * 0.2 / precision), floor(20000 * recall)) AS BIGINT) ELSE 0 END AS flagged
   FROM pr
 )
 SELECT model, flagged, caught, 20000 - caught AS missed, flagged - caught AS false_alarms,

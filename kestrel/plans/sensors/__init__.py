@@ -224,8 +224,9 @@ def audit_readings(raw: DataFrame) -> DataFrame:
     dups = base.join(n_ts, KEY).select(
         *KEY, F.lit("duplicate_timestamps").alias("check"), F.lit("*").alias("column"), (F.col("_rows") - F.col("_ts")).cast("double").alias("value")
     )
-    gaps = _gaps(distinct_ts)
-    counts = gaps.groupBy("machine_id", "gap").agg(F.count(F.lit(1)).alias("k"))
+    # A repeated timestamp is a gap of 0 to its first row.
+    repeats = dups.where("value > 0").select("machine_id", F.lit(0.0).alias("gap"), F.col("value").cast("bigint").alias("k"))
+    counts = _gaps(distinct_ts).groupBy("machine_id", "gap").agg(F.count(F.lit(1)).alias("k")).unionByName(repeats)
     modal = counts.groupBy(*KEY).agg(
         F.min(F.struct((-F.col("k")).alias("negk"), F.col("gap").alias("gap"))).alias("_m"),
         F.sum("k").alias("_total"),

@@ -12,9 +12,8 @@ WITH r AS (
   SELECT machine_id, col, v FROM (SELECT machine_id, sensor_00, sensor_01, sensor_02, sensor_03, sensor_04,
                                          CAST(machine_status AS DOUBLE) AS machine_status FROM r)
   UNPIVOT INCLUDE NULLS (v FOR col IN (sensor_00, sensor_01, sensor_02, sensor_03, sensor_04, machine_status))
-), ts AS (SELECT DISTINCT machine_id, timestamp FROM r),
-gaps AS (
-  SELECT machine_id, epoch(timestamp) - epoch(lag(timestamp) OVER (PARTITION BY machine_id ORDER BY timestamp)) AS gap FROM ts
+), gaps AS (
+  SELECT machine_id, epoch(timestamp) - epoch(lag(timestamp) OVER (PARTITION BY machine_id ORDER BY timestamp)) AS gap FROM r
 ), gc AS (SELECT machine_id, gap, count(*) AS k FROM gaps WHERE gap IS NOT NULL GROUP BY machine_id, gap),
 cad AS (
   SELECT m.machine_id,

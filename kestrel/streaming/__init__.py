@@ -45,24 +45,24 @@ def _existing(spark: SparkSession, path: str) -> DataFrame | None:
 
 def _append_first_arrivals(spark: SparkSession, out_dir: str, keys: list[str], arrival: list[str]):
     """foreachBatch writer: the earliest arrival per key within the micro-batch, minus keys
-    already in the sink, appended to the sink partitioned by day. Keys already written are
-    found by an anti-join against the sink's partitions for the days the batch touches, so a
+    already in the sink, appended to the sink partitioned by month. Keys already written are
+    found by an anti-join against the sink's partitions for the months the batch touches, so a
     replayed batch writes nothing twice and a late repeat never adds a second row."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        first = keep_first(batch.select(*READING_COLUMNS), keys, arrival).withColumn("day", F.to_date("timestamp"))
+        first = keep_first(batch.select(*READING_COLUMNS), keys, arrival).withColumn("month", F.trunc("timestamp", "month"))
         sink = _existing(spark, out_dir)
         if sink is not None:
-            days = first.select("day").distinct()
-            written = sink.join(days, "day", "left_semi").select(*keys)
+            months = first.select("month").distinct()
+            written = sink.join(months, "month", "left_semi").select(*keys)
             first = first.join(written, keys, "left_anti")
-        first.write.mode("append").partitionBy("day").parquet(out_dir)
+        first.write.mode("append").partitionBy("month").parquet(out_dir)
 
     return write
 
 
 def start_dedup(spark: SparkSession, source: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """First-arrival deduplication per (machine_id, timestamp) into a day-partitioned sink.
+    """First-arrival deduplication per (machine_id, timestamp) into a sink partitioned by month.
     The input must arrive in (received_at, reading_id) order across micro-batches; within a
     micro-batch the earliest arrival wins."""
     writer = (
@@ -83,26 +83,26 @@ def hourly_summary(deduped: DataFrame) -> DataFrame:
     return deduped.groupBy("machine_id", hour.alias("hour")).agg(*aggs)
 
 
-def _replace_groups(spark: SparkSession, out_dir: str, keys: list[str], day: str):
+def _replace_groups(spark: SparkSession, out_dir: str, keys: list[str], time: str):
     """foreachBatch writer: puts a micro-batch's changed groups in the place of their earlier
-    state, rewriting only the days they belong to. A replayed batch writes the same rows."""
+    state, rewriting only the months they belong to. A replayed batch writes the same rows."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        changed = batch.withColumn("day", F.to_date(day)).transform(materialize, "changed")
+        changed = batch.withColumn("month", F.trunc(time, "month")).transform(materialize, "changed")
         sink = _existing(spark, out_dir)
         if sink is not None:
-            same_days = sink.join(changed.select("day").distinct(), "day", "left_semi")
-            others = same_days.join(changed.select(*keys), keys, "left_anti")
+            same_months = sink.join(changed.select("month").distinct(), "month", "left_semi")
+            others = same_months.join(changed.select(*keys), keys, "left_anti")
             changed = changed.unionByName(others).transform(materialize, "changed")
-        changed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(out_dir)
+        changed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(out_dir)
 
     return write
 
 
-def start_aggregate(agg: DataFrame, out_dir: str, checkpoint: str, keys: list[str], day: str, available_now: bool = True) -> StreamingQuery:
-    """Keeps a streaming aggregate's current result in ``out_dir``, partitioned by the date of
-    column ``day``; late rows update their groups in the state store and in the table."""
-    writer = agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(_replace_groups(agg.sparkSession, out_dir, keys, day))
+def start_aggregate(agg: DataFrame, out_dir: str, checkpoint: str, keys: list[str], time: str, available_now: bool = True) -> StreamingQuery:
+    """Keeps a streaming aggregate's current result in ``out_dir``, partitioned by the month of
+    column ``time``; late rows update their groups in the state store and in the table."""
+    writer = agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(_replace_groups(agg.sparkSession, out_dir, keys, time))
     return writer.trigger(availableNow=True).start() if available_now else writer.start()
 
 
@@ -134,14 +134,14 @@ def _finish(q: StreamingQuery) -> None:
 def run_sensor_dedup(spark: SparkSession, data_dir: str, out_dir: str, checkpoint: str, max_files_per_trigger: int | None = None) -> DataFrame:
     source = table_stream(spark, data_dir, "sensor_readings", max_files_per_trigger)
     _finish(start_dedup(spark, source, out_dir, checkpoint))
-    return spark.read.parquet(out_dir).select(*READING_COLUMNS, "day")
+    return spark.read.parquet(out_dir).select(*READING_COLUMNS, "month")
 
 
 def sensor_stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streams sensor readings through first-arrival deduplication into a fresh sink under
     the shared checkpoint folder and returns the sink table."""
     base = scratch_path(spark, "sensor-dedup")
-    return run_sensor_dedup(spark, data_dir, os.path.join(base, "data"), os.path.join(base, "checkpoint")).drop("day")
+    return run_sensor_dedup(spark, data_dir, os.path.join(base, "data"), os.path.join(base, "checkpoint")).drop("month")
 
 
 def sensor_stream_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,7 +163,7 @@ def sales_stream_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     out = os.path.join(base, "totals")
     source = table_stream(spark, data_dir, "daily_sales")
     _finish(start_aggregate(daily_totals(source), out, os.path.join(base, "checkpoint"), ["store_id", "sale_date"], "sale_date"))
-    return spark.read.parquet(out).drop("day")
+    return spark.read.parquet(out).drop("month")
 
 
 def post_stream_clean_text(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,3 +55,11 @@ def test_threshold_cost_gap_laws(spark, sf_dir):
     assert rows
     for r in rows:
         assert r.daily_gap >= 0 and r.yearly_gap == 365 * r.daily_gap and r.f1_best >= r.cost_f1
+
+
+def test_a_model_that_flags_nothing_still_needs_one_reviewer(spark):
+    from kestrel.operators.decisions import review_workload
+
+    metrics = spark.createDataFrame([("none", 0.0, 0.0), ("some", 0.5, 0.1)], "model string, precision double, recall double")
+    found = [tuple(r) for r in review_workload(metrics, ["model"]).orderBy("model").collect()]
+    assert found == [("none", 0, 0, 20000, 0, 0.0, 1), ("some", 4000, 2000, 18000, 2000, 4000 / 30, 16)]

@@ -43,6 +43,21 @@ def test_sales_matches_statement_on_odd_rows(spark, odd_dir, name):
     assert_same(getattr(sales, name)(spark, odd_dir), statement(name), odd_dir, tol=1e-7)
 
 
+def test_cadence_counts_repeated_timestamps_as_gaps_of_zero(spark):
+    times = ["00:00:00", "00:00:00", "00:00:00", "01:00:00", "03:00:00"]
+    rows = spark.createDataFrame([("m", t) for t in times] + [("n", "00:00:00")], "machine_id string, t string").selectExpr(
+        "machine_id", "CAST('2024-01-01 ' || t AS TIMESTAMP_NTZ) AS timestamp", *[f"1.0D AS {c}" for c in sensors.SENSORS], "0 AS machine_status"
+    )
+    found = {(r["machine_id"], r["check"]): r["value"] for r in sensors.audit_readings(rows).where("`column` = 'timestamp'").collect()}
+    assert [found["m", c] for c in ("modal_gap", "other_gaps", "min_gap", "max_gap")] == [0.0, 2.0, 0.0, 7200.0]
+    assert [found["n", c] for c in ("modal_gap", "other_gaps", "min_gap", "max_gap")] == [None] * 4
+
+
+def test_a_store_with_one_day_has_no_tested_days(spark):
+    series = spark.sql("SELECT 'a' AS store_id, DATE '2024-01-01' AS sale_date, 5.0D AS sales")
+    assert tuple(sales.wma_backtest(series).first()) == ("a", 0, None, None, None)
+
+
 def test_hourly_clean_is_idempotent(spark, sf_dir):
     hourly = sensors.sensor_hourly_clean(spark, sf_dir)
     again_input = hourly.selectExpr(

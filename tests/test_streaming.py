@@ -48,7 +48,7 @@ def test_dedup_survives_restart_and_small_batches(spark, sf_dir):
     assert os.path.exists(first_file)
     for f in later:
         os.replace(os.path.join(hold, f), os.path.join(src, f))
-    result = streaming.run_sensor_dedup(spark, table, out, ck, max_files_per_trigger=1).drop("day")
+    result = streaming.run_sensor_dedup(spark, table, out, ck, max_files_per_trigger=1).drop("month")
     assert_same(result, statement("sensor_stream_dedup"), sf_dir)
 
 
