@@ -2,6 +2,7 @@ import math
 from collections import Counter
 
 import pandas as pd
+import pytest
 import regex
 
 from kestrel.plans.posts import retrieval, search
@@ -34,11 +35,13 @@ def _brute_search(corpus: pd.DataFrame, query: str, k=5, max_features=10000):
     sims = []
     for pid, c in zip(corpus["post_id"], docs):
         dv = vec(c)
-        sims.append((sum(w * dv.get(t, 0.0) for t, w in qv.items()), pid))
+        sims.append((round(sum(w * dv.get(t, 0.0) for t, w in qv.items()), 11), pid))
     return sorted(sims, key=lambda s: (-s[0], s[1]))[:k]
 
 
-def test_tfidf_search_matches_refit_per_query(spark, small_dir):
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_tfidf_search_matches_refit_per_query(spark, data_root, folder):
+    small_dir = f"{data_root}/{folder}"
     corpus = pd.read_parquet(f"{small_dir}/posts.parquet")
     corpus = corpus[corpus["text"].notna()].drop_duplicates("post_id")
     bench = pd.read_parquet(f"{small_dir}/benchmark.parquet")
@@ -69,11 +72,9 @@ def test_smote_laws(spark, sf_dir):
 def test_neighbours_of_repeated_posts_are_the_nearest_by_id(spark, odd_dir):
     import numpy as np
 
-    from kestrel.operators.similarity import blocked_top_k
-
     vectors, _ = retrieval._doc_vectors(spark, odd_dir)
     minor = vectors.where("label = 1").select("id", "indices", "values")
-    got = blocked_top_k(minor, minor, k=5, metric="euclidean", dim=retrieval.MAX_FEATURES, exclude_self=True, cell_rows=100).toPandas()
+    got = retrieval.nearest_by_distance(minor, 5, retrieval.MAX_FEATURES).toPandas()
     rows = minor.toPandas().sort_values("id")
     dense = np.zeros((len(rows), retrieval.MAX_FEATURES))
     for row, indices, values in zip(dense, rows["indices"], rows["values"]):
