@@ -4,14 +4,13 @@ Each store's series is bounded by the calendar span, so every store is one group
 grouped pandas function; stores are spread over tasks by the shuffle on store_id. Fits
 use NumPy least squares:
 
-* ``arima``: ARIMA(2,1,2) by two-stage Hannan-Rissanen regression (a long autoregression
-  estimates the innovations, then the differenced series is regressed on its own lags and
-  lagged innovations).
+* ``arima``: ARIMA(2,1,2) by exact maximum likelihood; a Kalman filter gives the likelihood
+  of the differenced series.
 * ``sarima``: SARIMA(1,1,1)(1,1,1) with period 7 by conditional least squares on the regular
   and seasonal difference; the lag-8 terms follow from those at lags 1 and 7.
 * ``additive``: piecewise-linear trend with 25 candidate changepoints in the first 80% of
-  the training span (ridge penalty set by a prior scale of 0.05) plus weekly (order 3)
-  and yearly (order 10) Fourier terms.
+  the training span plus weekly (order 3) and yearly (order 10) Fourier terms. Changes of the
+  trend have a Laplace prior of scale 0.05, which leaves most of them at exactly 0.
 
 Forecasts are multi-step over the hold-out and floored at 0. A store whose fit fails
 gets status 'failed' and null forecasts instead of failing the job.
@@ -19,7 +18,9 @@ gets status 'failed' and null forecasts instead of failing the job.
 
 from __future__ import annotations
 
+import datetime
 import math
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
@@ -29,56 +30,79 @@ from pyspark.sql import functions as F
 from kestrel.plans.sales import sales_series_repair
 
 HOLDOUT = 60
+FUTURE = 30  # days after the last one
+NORMAL_95 = 1.96  # standard deviations on either side that hold 95% of a normal distribution
 MIN_DAYS = 120
 MODELS = ["arima", "sarima", "additive"]
 FORECAST_SCHEMA = "store_id string, model string, sale_date date, actual double, forecast double, status string"
 
 
-def _lagged(x: np.ndarray, lags: list[int], start: int) -> np.ndarray:
-    return np.column_stack([x[start - k : len(x) - k] for k in lags]) if lags else np.zeros((len(x) - start, 0))
-
-
-def _long_ar_residuals(w: np.ndarray, order: int) -> np.ndarray:
-    """Innovations estimated by a long autoregression (zeros where undefined)."""
-    e = np.zeros_like(w)
-    if len(w) <= order + 5:
-        return e
-    x = _lagged(w, list(range(1, order + 1)), order)
-    beta, *_ = np.linalg.lstsq(np.column_stack([np.ones(len(x)), x]), w[order:], rcond=None)
-    e[order:] = w[order:] - np.column_stack([np.ones(len(x)), x]) @ beta
-    return e
-
-
-def _fit_arma(w: np.ndarray, ar: list[int], ma: list[int], long_order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hannan-Rissanen estimates of AR and MA coefficients at the given lags, and the
-    innovations recomputed recursively from the fitted model."""
-    e_hat = _long_ar_residuals(w, long_order)
-    start = max(ar + ma + [long_order])
-    x = np.column_stack([_lagged(w, ar, start), _lagged(e_hat, ma, start)])
-    coef, *_ = np.linalg.lstsq(x, w[start:], rcond=None)
-    phi, theta = coef[: len(ar)], coef[len(ar) :]
-    e = np.zeros_like(w)
-    for t in range(len(w)):
-        pred = sum(p * w[t - k] for p, k in zip(phi, ar) if t - k >= 0)
-        pred += sum(q * e[t - k] for q, k in zip(theta, ma) if t - k >= 0)
-        e[t] = w[t] - pred
-    return phi, theta, e
-
-
-def _stationary(phi: np.ndarray, lags: list[int]) -> np.ndarray:
-    """Shrinks AR coefficients toward 0 until every root of 1 - sum(phi_k B^k) lies
-    outside the unit circle, so multi-step forecasts cannot diverge."""
-    phi = np.asarray(phi, dtype=float)
-    for _ in range(200):
-        poly = np.zeros(max(lags) + 1)
-        poly[0] = 1.0
-        for p, k in zip(phi, lags):
-            poly[k] -= p
-        roots = np.roots(poly[::-1])
-        if len(roots) == 0 or np.min(np.abs(roots)) > 1.0 + 1e-6:
-            return phi
-        phi = phi * 0.95
-    return phi
+def least_squares(errors: Callable[[np.ndarray], np.ndarray], free: np.ndarray, rounds: int = 40) -> np.ndarray:
+    """Parameters with the least sum of squared errors, by damped Gauss-Newton steps.
+    ``errors`` takes one set of parameters per column and returns one column for each."""
+    damping, step, eye = 1e-2, 1e-5, np.eye(len(free))
+    current = errors(free[:, None])[:, 0]
+    for _ in range(rounds):
+        slope = (errors(free[:, None] + step * eye) - current[:, None]) / step
+        gram = slope.T @ slope
+        while damping < 1e8:
+            move = np.linalg.solve(gram + damping * np.diag(np.diag(gram) + 1e-9), -slope.T @ current)
+            tried = errors((free + move)[:, None])[:, 0]
+            if tried @ tried < current @ current:
+                break
+            damping *= 10
+        else:
+            break
+        free, current, damping = free + move, tried, damping / 10
+        if np.abs(move).max() < 1e-5:
+            break
+    return free
+
+
+def arma_coefficients(free: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Two AR and two MA coefficients per column, stationary and invertible for any input:
+    the inputs are partial autocorrelations squeezed into (-0.99, 0.99)."""
+    r = 0.99 * np.tanh(free)
+    return np.array([r[0] * (1 - r[1]), r[1]]), -np.array([r[2] * (1 - r[3]), r[3]])
+
+
+def filter_arma(w: np.ndarray, ar: np.ndarray, ma: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Kalman filter of an ARMA(2,2) series, one model per column of ``ar`` and ``ma``:
+    one-step errors and their variances (time x models), the state after the last value, and
+    the transition matrices. Variances are relative to that of the innovations."""
+    models = ar.shape[1]
+    move = np.zeros((models, 3, 3))
+    move[:, 0, 0], move[:, 1, 0], move[:, 0, 1], move[:, 1, 2] = ar[0], ar[1], 1.0, 1.0
+    shock = np.stack([np.ones(models), ma[0], ma[1]], axis=1)
+    noise = shock[:, :, None] * shock[:, None, :]
+    # The stationary variance P = T P T' + R R' of the first state.
+    squared = np.einsum("mij,mkl->mikjl", move, move).reshape(models, 9, 9)
+    spread = np.linalg.solve(np.eye(9) - squared, noise.reshape(models, 9, 1)).reshape(models, 3, 3)
+    state, turned = np.zeros((models, 3)), move.transpose(0, 2, 1)
+    errors, variances = np.empty((len(w), models)), np.ones((len(w), models))
+    settled = False
+    for t, value in enumerate(w):
+        if not settled:
+            variances[t] = spread[:, 0, 0]
+            gain = (move @ spread[:, :, :1])[:, :, 0] / variances[t][:, None]
+            spread = move @ spread @ turned + noise - gain[:, :, None] * gain[:, None, :] * variances[t][:, None, None]
+            settled = bool((np.abs(variances[t] - 1) < 1e-9).all())  # from here on the gain stays as it is
+        errors[t] = value - state[:, 0]
+        state = (move @ state[:, :, None])[:, :, 0] + gain * errors[t][:, None]
+    return errors, variances, state, move
+
+
+def fit_arma(w: np.ndarray) -> np.ndarray:
+    """Free parameters of the ARMA(2,2) model of highest exact likelihood. The scaled errors'
+    sum of squares is a monotone function of the likelihood with its variance solved for."""
+
+    def errors(free: np.ndarray) -> np.ndarray:
+        missed, variances, _, _ = filter_arma(w, *arma_coefficients(free))
+        return missed / np.sqrt(variances) * np.exp(np.log(variances).mean(axis=0) / 2)
+
+    starts = [np.array([0.1, 0.1, 0.3, 0.1]), np.array([0.8, -0.3, -0.3, 0.1])]
+    fits = [least_squares(errors, start) for start in starts]
+    return min(fits, key=lambda free: (errors(free[:, None]) ** 2).sum())
 
 
 def _forecast_arma(w: np.ndarray, e: np.ndarray, phi, theta, ar, ma, steps: int) -> np.ndarray:
@@ -93,12 +117,13 @@ def _forecast_arma(w: np.ndarray, e: np.ndarray, phi, theta, ar, ma, steps: int)
 
 
 def forecast_arima(y: np.ndarray, steps: int) -> np.ndarray:
-    d = np.diff(y)
-    ar, ma = [1, 2], [1, 2]
-    phi, theta, e = _fit_arma(d, ar, ma, 20)
-    phi = _stationary(phi, ar)
-    d_hat = _forecast_arma(d, e, phi, theta, ar, ma, steps)
-    return y[-1] + np.cumsum(d_hat)
+    w = np.diff(y)
+    _, _, state, move = filter_arma(w, *arma_coefficients(fit_arma(w)[:, None]))
+    changes, state = [], state[0]
+    for _ in range(steps):
+        changes.append(state[0])
+        state = move[0] @ state
+    return y[-1] + np.cumsum(changes)
 
 
 def seasonal_innovations(w: np.ndarray, params: np.ndarray, period: int) -> np.ndarray:
@@ -114,33 +139,14 @@ def seasonal_innovations(w: np.ndarray, params: np.ndarray, period: int) -> np.n
     return e[pad:]
 
 
-def fit_seasonal(w: np.ndarray, period: int, rounds: int = 40) -> np.ndarray:
-    """(a, A, m, M) with the least sum of squared innovations, by damped Gauss-Newton steps.
-    Coefficients stay inside (-0.98, 0.98), where the model is stationary and invertible."""
+def fit_seasonal(w: np.ndarray, period: int) -> np.ndarray:
+    """(a, A, m, M) with the least sum of squared innovations. Coefficients stay inside
+    (-0.98, 0.98), where the model is stationary and invertible."""
 
     def bounded(free: np.ndarray) -> np.ndarray:
         return 0.98 * np.tanh(free)
 
-    def errors(free: np.ndarray) -> np.ndarray:
-        return seasonal_innovations(w, bounded(free), period)[period + 1 :]
-
-    free, damping, step = np.array([0.1, 0.1, -0.4, -0.4]), 1e-2, 1e-5
-    current = errors(free[:, None])[:, 0]
-    for _ in range(rounds):
-        slope = (errors(free[:, None] + step * np.eye(4)) - current[:, None]) / step
-        gram = slope.T @ slope
-        while damping < 1e8:
-            move = np.linalg.solve(gram + damping * np.diag(np.diag(gram) + 1e-9), -slope.T @ current)
-            tried = errors((free + move)[:, None])[:, 0]
-            if tried @ tried < current @ current:
-                break
-            damping *= 10
-        else:
-            break
-        free, current, damping = free + move, tried, damping / 10
-        if np.abs(move).max() < 1e-5:
-            break
-    return bounded(free)
+    return bounded(least_squares(lambda free: seasonal_innovations(w, bounded(free), period)[period + 1 :], np.array([0.1, 0.1, -0.4, -0.4])))
 
 
 def forecast_sarima(y: np.ndarray, steps: int, period: int = 7) -> np.ndarray:
@@ -162,56 +168,130 @@ def _fourier(t_days: np.ndarray, period: float, order: int) -> np.ndarray:
     return np.column_stack(cols)
 
 
+def trend_changes(hinges: np.ndarray, others: np.ndarray, ridge: np.ndarray, y: np.ndarray, prior: float) -> tuple[np.ndarray, np.ndarray]:
+    """Most likely coefficients of ``hinges``, under a Laplace prior of scale ``prior``, and of
+    the other columns, under normal priors of precision ``ridge``.
+
+    The others are solved for in closed form, which leaves a small lasso problem; coordinate
+    descent solves it exactly at 0 for most hinges. The noise variance is refitted in between."""
+    changes, variance = np.zeros(hinges.shape[1]), float(np.var(y)) or 1.0
+    for _ in range(8):
+        solved = np.linalg.solve(others.T @ others + variance * np.diag(ridge), np.column_stack([others.T @ hinges, others.T @ y]))
+        rest = np.column_stack([hinges, y]) - others @ solved
+        gram, target = hinges.T @ rest[:, :-1], hinges.T @ rest[:, -1]
+        least = variance / prior
+        for _ in range(1_000):
+            before = changes.copy()
+            for j in range(len(changes)):
+                pull = target[j] - gram[j] @ changes + gram[j, j] * changes[j]
+                changes[j] = math.copysign(max(abs(pull) - least, 0.0), pull) / gram[j, j]
+            if np.abs(changes - before).max() < 1e-7:
+                break
+        left = rest[:, -1] - rest[:, :-1] @ changes
+        updated = max(float(left @ left) / len(y), 1e-10)
+        if abs(updated - variance) < 1e-3 * variance:
+            break
+        variance = updated
+    return changes, solved[:, -1] - solved[:, :-1] @ changes
+
+
 def forecast_additive(y: np.ndarray, steps: int, n_changepoints: int = 25, prior: float = 0.05) -> np.ndarray:
     n = len(y)
-    t_all = np.arange(n + steps, dtype=float)
-    scale_t = max(n - 1, 1)
-    s = t_all / scale_t
-    y_scale = max(np.max(np.abs(y)), 1.0)
-    cps = np.linspace(0, 0.8, n_changepoints + 2)[1:-1]
-    hinge = np.column_stack([np.maximum(s - c, 0.0) for c in cps])
-    design = np.column_stack([np.ones(n + steps), s, hinge, _fourier(t_all, 7.0, 3), _fourier(t_all, 365.25, 10)])
-    penalty = np.zeros(design.shape[1])
-    penalty[2 : 2 + len(cps)] = 1.0 / (2 * prior * prior)
-    penalty[2 + len(cps) :] = 1.0 / (2 * 10.0 * 10.0)
-    x, target = design[:n], y / y_scale
-    beta = np.linalg.solve(x.T @ x + np.diag(penalty), x.T @ target)
-    return (design[n:] @ beta) * y_scale
+    days = np.arange(n + steps, dtype=float)
+    s = days / max(n - 1, 1)
+    scale = max(np.max(np.abs(y)), 1.0)
+    hinges = np.maximum(s[:, None] - np.linspace(0, 0.8, n_changepoints + 2)[1:-1], 0.0)
+    waves = np.column_stack([_fourier(days, 7.0, 3), _fourier(days, 365.25, 10)])
+    others = np.column_stack([np.ones(n + steps), s, waves])
+    ridge = np.concatenate([[1e-6, 1e-6], np.full(waves.shape[1], 1 / 10.0**2)])
+    changes, rest = trend_changes(hinges[:n], others[:n], ridge, y / scale, prior)
+    return (hinges[n:] @ changes + others[n:] @ rest) * scale
 
 
 FORECASTERS = {"arima": forecast_arima, "sarima": forecast_sarima, "additive": forecast_additive}
 
 
+def fitted_forecast(name: str, y: np.ndarray, steps: int) -> np.ndarray | None:
+    """Forecasts of the named model, floored at 0, or None if it can't be fitted."""
+    try:
+        forecast = FORECASTERS[name](y, steps)
+    except (np.linalg.LinAlgError, ValueError):
+        return None
+    return np.maximum(forecast, 0.0) if np.all(np.isfinite(forecast)) else None
+
+
 def _store_forecasts(pdf: pd.DataFrame) -> pd.DataFrame:
     pdf = pdf.sort_values("sale_date")
-    y = pdf["sales"].to_numpy(dtype=float)
-    train, test = y[:-HOLDOUT], y[-HOLDOUT:]
-    dates = pdf["sale_date"].to_numpy()[-HOLDOUT:]
+    y, held = pdf["sales"].to_numpy(dtype=float), pdf.tail(HOLDOUT)
     frames = []
     for name in MODELS:
-        try:
-            f = FORECASTERS[name](train, HOLDOUT)
-            if not np.all(np.isfinite(f)):
-                raise ValueError("non-finite forecast")
-            f = np.maximum(f, 0.0)
-            status = "ok"
-        except Exception:
-            f = np.full(HOLDOUT, np.nan)
-            status = "failed"
+        forecast = fitted_forecast(name, y[:-HOLDOUT], HOLDOUT)
         frames.append(pd.DataFrame({
-            "store_id": pdf["store_id"].iloc[0], "model": name, "sale_date": dates,
-            "actual": test, "forecast": f, "status": status,
+            "store_id": held["store_id"], "model": name, "sale_date": held["sale_date"], "actual": held["sales"],
+            "forecast": np.nan if forecast is None else forecast, "status": "failed" if forecast is None else "ok",
         }))
     return pd.concat(frames, ignore_index=True)
 
 
-def holdout_forecasts(series: DataFrame) -> DataFrame:
-    """Hold-out forecasts per store, model and day for stores with at least 120 days and a
-    value on every day."""
+def _store_intervals(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Hold-out and future forecasts of one store, with the hold-out's root mean square error."""
+    pdf = pdf.sort_values("sale_date")
+    y, held = pdf["sales"].to_numpy(dtype=float), pdf.tail(HOLDOUT)
+    ahead = [held["sale_date"].iloc[-1] + datetime.timedelta(days=d) for d in range(1, FUTURE + 1)]
+    frames = []
+    for name in MODELS:
+        tested, future = fitted_forecast(name, y[:-HOLDOUT], HOLDOUT), fitted_forecast(name, y, FUTURE)
+        if tested is not None and future is not None:
+            frames.append(pd.DataFrame({
+                "store_id": pdf["store_id"].iloc[0],
+                "model": name,
+                "sale_date": [*held["sale_date"], *ahead],
+                "period": ["holdout"] * HOLDOUT + ["future"] * FUTURE,
+                "actual": [*held["sales"], *[np.nan] * FUTURE],
+                "forecast": np.concatenate([tested, future]),
+                "error": math.sqrt(np.mean((held["sales"].to_numpy() - tested) ** 2)),
+            }))
+    return pd.concat(frames, ignore_index=True) if frames else pd.DataFrame(columns=["store_id", "model", "sale_date", "period", "actual", "forecast", "error"])
+
+
+def forecast_series(series: DataFrame) -> DataFrame:
+    """Series of stores with at least 120 days and a value on every day."""
     sizes = series.groupBy("store_id").agg(F.count(F.lit(1)).alias("n"), F.count("sales").alias("k"))
     eligible = sizes.where((F.col("n") >= MIN_DAYS) & (F.col("k") == F.col("n"))).select("store_id")
-    rows = series.join(eligible, "store_id", "left_semi")
-    return rows.groupBy("store_id").applyInPandas(_store_forecasts, FORECAST_SCHEMA)
+    return series.join(eligible, "store_id", "left_semi")
+
+
+def holdout_forecasts(series: DataFrame) -> DataFrame:
+    """Hold-out forecasts per store, model and day."""
+    return forecast_series(series).groupBy("store_id").applyInPandas(_store_forecasts, FORECAST_SCHEMA)
+
+
+def forecast_intervals(series: DataFrame) -> DataFrame:
+    """Forecasts of the hold-out and of the next 30 days, with 95% intervals from the model's
+    errors on the hold-out. A model that can't be fitted on a store has no rows there."""
+    rows = forecast_series(series).groupBy("store_id").applyInPandas(
+        _store_intervals, "store_id string, model string, sale_date date, period string, actual double, forecast double, error double"
+    )
+    reach = NORMAL_95 * F.col("error")
+    return rows.select(
+        "store_id", "model", "sale_date", "period", F.nanvl("actual", F.lit(None).cast("double")).alias("actual"), "forecast",
+        F.greatest(F.col("forecast") - reach, F.lit(0.0)).alias("lower"), (F.col("forecast") + reach).alias("upper"),
+    )
+
+
+def store_forecast_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every store's next 30 days of revenue by each forecaster, with 95% intervals."""
+    return forecast_intervals(sales_series_repair(spark, data_dir))
+
+
+def write_forecast_intervals(spark: SparkSession, data_dir: str, out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Writes the forecasts with their intervals; returns them and the (store_id, model) pairs
+    that could not be fitted."""
+    series = sales_series_repair(spark, data_dir)
+    forecast_intervals(series).write.mode("overwrite").parquet(out_dir)
+    written = spark.read.parquet(out_dir)
+    pairs = forecast_series(series).select("store_id").distinct().select("store_id", F.explode(F.array(*map(F.lit, MODELS))).alias("model"))
+    return written, pairs.join(written, ["store_id", "model"], "left_anti")
 
 
 def rank_forecasts(forecasts: DataFrame) -> DataFrame:
