@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
 from kestrel.operators.linalg import randomized_right_basis
-from kestrel.operators.similarity import blocked_top_k
+from kestrel.operators.similarity import cosine_top_k
 from kestrel.plans.posts import cleaned_posts, raw_posts
 from kestrel.plans.posts.retrieval import apply_tfidf, sparse_vectors, term_counts, tfidf
 from kestrel.plans.posts.search import search_inputs, tfidf_search
@@ -76,7 +76,7 @@ def post_retrieval_comparison(spark: SparkSession, data_dir: str, k: int = 5) ->
     post_vecs = embed(docs, vocab, basis).select(F.col("doc_id").alias("id"), F.col("embedding").alias("values"))
     q_docs = queries.select(F.col("item_id").alias("doc_id"), clean_text(F.col("text")).alias("clean_text"))
     q_vecs = embed(q_docs, vocab, basis).select(F.col("doc_id").alias("id"), F.col("embedding").alias("values"))
-    emb = blocked_top_k(q_vecs, post_vecs, k=k).select(
+    emb = cosine_top_k(q_vecs, post_vecs, k=k).select(
         F.col("query_id").alias("item_id"), "rank", F.col("match_id").alias("post_id"), F.greatest(F.col("score"), F.lit(0.0)).alias("similarity")
     ).withColumn("method", F.lit("embedding"))
     tf = tfidf_search(corpus, queries, k=k).withColumn("method", F.lit("tfidf"))

@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from kestrel.operators import inverted_index
+from kestrel.operators import blocks
 from kestrel.operators.inverted_index import InvertedIndex, sparse_top_k
 
 DIM = 60
@@ -29,7 +29,7 @@ def _dense(rows):
 @pytest.mark.parametrize("group_rows", [2_000, 30])
 @pytest.mark.parametrize("k", [1, 4])
 def test_nearest_rows_equal_brute_force(spark, monkeypatch, group_rows, k):
-    monkeypatch.setattr(inverted_index, "GROUP_ROWS", group_rows)
+    monkeypatch.setattr(blocks, "GROUP_ROWS", group_rows)
     rng = np.random.default_rng(k)
     queries, corpus = _rows(rng, 80), _rows(rng, 200)
     found = sparse_top_k(spark.createDataFrame(queries, SCHEMA), spark.createDataFrame(corpus, SCHEMA), k, DIM).toPandas()
@@ -54,4 +54,4 @@ def test_groups_without_shared_words_are_not_visited(spark):
     from pyspark.sql import functions as F
 
     bounds = spark.createDataFrame([([0.9, 0.0, 0.4, 0.7], 0.5)], "bounds array<double>, least double")
-    assert bounds.select(inverted_index.worth_visiting(F.col("bounds"), F.col("least"))).first()[0] == [0, 3]
+    assert bounds.select(blocks.worth_visiting(F.col("bounds"), F.col("least"))).first()[0] == [0, 3]
