@@ -18,6 +18,7 @@ from kestrel.operators.similarity import cosine_top_k
 from kestrel.plans.posts import cleaned_posts, raw_posts
 from kestrel.plans.posts.retrieval import apply_tfidf, sparse_vectors, term_counts, tfidf
 from kestrel.plans.posts.search import search_inputs, tfidf_search
+from kestrel.session import materialize
 
 LSA_TERMS = 5000
 LSA_DIM = 128
@@ -27,7 +28,7 @@ def fit_lsa(docs: DataFrame, text_col: str = "clean_text", terms: int = LSA_TERM
     """Fits the TF-IDF vocabulary and the SVD basis on ``docs`` (doc_id, text)."""
     postings, vocab = tfidf(docs, text_col, max_features=terms, sublinear=False, bigrams=False)
     n_terms = vocab.count()
-    basis = randomized_right_basis(sparse_vectors(postings), n_terms, dim)
+    basis = randomized_right_basis(sparse_vectors(postings).transform(materialize, "rows"), n_terms, dim)
     return vocab, basis
 
 
