@@ -2,9 +2,10 @@
 
 Each document gets an expected number of copies between 0 and a cap. Among all choices that
 meet a source's word target, the one closest in relative entropy to the documents' base
-rates is an exponential tilt of them, with one multiplier per source. Newton's method finds
-it on the convex dual, for all sources in parallel, over counts per document size. Rates are
-then rounded into whole copies so that rounding errors cancel along the sizes.
+rates is an exponential tilt: base rate times exp(multiplier x words), up to the cap. There is one
+multiplier per source. Newton's method finds them on the convex dual; each of its steps is one
+Spark aggregation over all sources at once. Rates are then rounded into whole copies so that
+rounding errors cancel along the sizes.
 """
 
 from __future__ import annotations
@@ -19,29 +20,43 @@ from kestrel.sources.tables import read_table
 
 WORD = r"[^\x20\x09-\x0D]+"
 MAX_COPIES = 3
+WIDEST = 40.0  # multiplier at which even a text of one word reaches the cap, or none is taken
+NEWTON_STEPS = 60
+CLOSE = 1e-6  # share of its target that a source may miss before rounding
 CELL_ROWS = 1000  # documents of equal source, size and base rate that one window holds
 
 
-def tilted_rates(base: np.ndarray, multiplier: float, cap: float = MAX_COPIES) -> np.ndarray:
-    """Base rates in (0, cap) after an exponential tilt of their odds against the cap."""
-    odds = base / (cap - base) * np.exp(multiplier)
-    return cap * odds / (1 + odds)
-
-
-def solve_multiplier(words: np.ndarray, base: np.ndarray, target: float, cap: float = MAX_COPIES) -> float:
-    """Dual optimum: the multiplier whose rates take ``target`` of the given words. Newton
-    steps kept inside a shrinking bracket; targets at the ends give the bracket's ends."""
-    low, high, at = -40.0, 40.0, 0.0
-    for _ in range(200):
-        rates = tilted_rates(base, at, cap)
-        gap = float(words @ rates) - target
-        if abs(gap) <= 1e-9 * max(target, 1.0):
+def tilted_rate(base: Column, size: Column, multiplier: Column, cap: float = MAX_COPIES) -> Column:
+    """Expected copies of a document of ``size`` words."""
+    return F.exp(F.least(F.ln(base) + multiplier * size, F.ln(F.lit(float(cap)))))
+
+
+def solve_multipliers(cells: DataFrame, targets: DataFrame, cap: float = MAX_COPIES) -> DataFrame:
+    """(source, multiplier) at which the rates of ``cells`` (source, size, base, n) take each
+    source's ``target`` of words.
+
+    Newton steps on the logarithm of the words taken, which is nearly straight in the
+    multiplier, inside a bracket that every step narrows; a step that leaves it is halved."""
+    state = targets.select(
+        F.col("source").alias("of"), "target", F.lit(0.0).alias("at"), F.lit(-WIDEST).alias("low"), F.lit(WIDEST).alias("high"), F.lit(False).alias("met")
+    ).transform(materialize, "multipliers")
+    rate = tilted_rate(F.col("base"), F.col("size"), F.col("at"), cap)
+    words = F.col("n") * F.col("size") * rate
+    for _ in range(NEWTON_STEPS):
+        sums = cells.join(state, F.col("source").eqNullSafe(F.col("of"))).groupBy("source").agg(
+            F.sum(words).alias("taken"), F.sum(F.when(rate < cap * (1 - 1e-12), words * F.col("size")).otherwise(0.0)).alias("slope")
+        )
+        gap = F.col("taken") - F.col("target")
+        low, high = F.when(gap > 0, F.col("low")).otherwise(F.col("at")), F.when(gap > 0, F.col("at")).otherwise(F.col("high"))
+        step = F.col("at") - F.try_divide(F.ln(F.try_divide("taken", "target")) * F.col("taken"), F.col("slope"))
+        met = F.abs(gap) <= CLOSE * F.greatest("target", F.lit(1.0))
+        moved = F.when((step > low) & (step < high), step).otherwise((low + high) / 2)
+        state = state.join(sums, F.col("source").eqNullSafe(F.col("of"))).select(
+            "of", "target", F.when(met, F.col("at")).otherwise(moved).alias("at"), low.alias("low"), high.alias("high"), met.alias("met")
+        ).transform(materialize, "multipliers")
+        if state.where("NOT met").isEmpty():
             break
-        low, high = (low, at) if gap > 0 else (at, high)
-        slope = float(words @ (rates * (1 - rates / cap)))
-        step = at - gap / slope if slope > 0 else np.inf
-        at = step if low < step < high else (low + high) / 2
-    return at
+    return state.select(F.col("of").alias("source"), F.col("at").alias("multiplier"))
 
 
 def round_cells(sizes: np.ndarray, counts: np.ndarray, rates: np.ndarray, target: float) -> np.ndarray:
@@ -79,12 +94,11 @@ def word_targets(sizes: DataFrame, weights: tuple[int, ...] = (1, 2, 3), cap: in
     )
 
 
-def _solve_source(cells: pd.DataFrame) -> pd.DataFrame:
+def _round_source(cells: pd.DataFrame) -> pd.DataFrame:
     cells = cells.sort_values(["size", "base"], kind="stable")
-    sizes, counts, base = (cells[c].to_numpy(dtype=float) for c in ("size", "n", "base"))
-    target = float(cells["target"].iloc[0])
-    rates = tilted_rates(base, solve_multiplier(sizes * counts, base, target))
-    return cells.assign(copies=round_cells(sizes, counts, rates, target), rate=rates)[["source", "size", "base", "n", "rate", "copies"]]
+    sizes, counts, rates = (cells[c].to_numpy(dtype=float) for c in ("size", "n", "rate"))
+    copies = round_cells(sizes, counts, rates, float(cells["target"].iloc[0]))
+    return cells.assign(copies=copies)[["source", "size", "base", "n", "rate", "copies"]]
 
 
 def mix_documents(docs: DataFrame, targets: DataFrame, base: Column | None = None) -> DataFrame:
@@ -98,13 +112,15 @@ def mix_documents(docs: DataFrame, targets: DataFrame, base: Column | None = Non
     count as documents; an empty table gives an empty one."""
     rate = F.greatest(F.lit(0.01), F.least(F.lit(2.99), F.round(F.coalesce(base, F.lit(1.0)), 2))) if base is not None else F.lit(1.0)
     rows = docs.select("doc_id", "source", "size", rate.alias("base"))
-    cells = rows.groupBy("source", "size", "base").agg(F.count("*").alias("n"))
-    t = targets.withColumnRenamed("source", "of")
+    cells = rows.groupBy("source", "size", "base").agg(F.count("*").alias("n")).transform(materialize, "sizes")
+    t = targets.withColumnRenamed("source", "of").transform(materialize, "targets")
+    multipliers = solve_multipliers(cells, t.withColumnRenamed("of", "source"))
     solved = (
-        cells.join(t, F.col("source").eqNullSafe(F.col("of")))
-        .select("source", "size", "base", "n", "target")
+        cells.join(t.join(multipliers, F.col("of").eqNullSafe(F.col("source"))).drop("source"), F.col("source").eqNullSafe(F.col("of")))
+        # Rounded, as sums of floating-point numbers differ in the last digits between runs.
+        .select("source", "size", "base", "n", "target", F.round(tilted_rate(F.col("base"), F.col("size"), F.col("multiplier")), 9).alias("rate"))
         .groupBy("source")
-        .applyInPandas(_solve_source, "source string, size long, base double, n long, rate double, copies long")
+        .applyInPandas(_round_source, "source string, size long, base double, n long, rate double, copies long")
         .transform(materialize, "cells")
         .select(*[F.col(c).alias(f"cell_{c}") for c in ("source", "size", "base", "n", "rate", "copies")])
     )

@@ -128,10 +128,26 @@ def test_mix_is_exact_for_many_documents_of_one_size(spark):
         assert abs(row.taken - row.target) <= 10
 
 
-def test_base_rates_tilt_together():
-    words, base = np.array([100.0, 200.0, 50.0]), np.array([0.5, 1.0, 2.0])
-    rates = mixing.tilted_rates(base, mixing.solve_multiplier(words, base, 500.0))
-    assert words @ rates == pytest.approx(500) and (np.diff(rates) > 0).all() and rates.max() < 3
+@pytest.mark.parametrize("share", [0.001, 0.3, 1.0, 1.7, 2.9, 3.0])
+def test_rates_equal_a_brute_force_solution(spark, share):
+    rng = np.random.default_rng(1)
+    size, base = rng.integers(1, 3000, 60), np.round(rng.uniform(0.2, 2.5, 60), 2)
+    target = share * float(size.sum())
+    rows = [(k, None, int(w), float(b)) for k, (w, b) in enumerate(zip(size, base))]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, size long, good double")
+    targets = spark.createDataFrame([(None, int(size.sum()), target)], "source string, source_size long, target double")
+    found = {r.doc_id: r.rate for r in mixing.mix_documents(docs, targets, F.col("good")).collect()}
+
+    def rates(multiplier):
+        return np.exp(np.minimum(np.log(base) + multiplier * size, np.log(3)))
+
+    low, high = -40.0, 40.0
+    for _ in range(200):
+        middle = (low + high) / 2
+        low, high = (low, middle) if size @ rates(middle) > target else (middle, high)
+    assert np.allclose([found[k] for k in range(60)], rates(low), atol=1e-3)
+    if 0.01 < share < 2.9:
+        assert len(set(np.round([found[k] / base[k] for k in range(60)], 6))) > 10  # rates depend on the words
 
 
 @pytest.fixture(scope="module")
