@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import os
+
+import pytest
+
 import corpus_pipeline
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -30,3 +34,29 @@ def test_mix_meets_targets_with_equal_ids(spark, words):
     assert mixed.columns == docs.columns
     taken = {r["source"]: r["count"] for r in mixed.groupBy("source").count().collect()}
     assert abs(taken["a"] - 80 / 3) <= 1 and abs(taken["b"] - 160 / 3) <= 1
+
+
+def test_scraps_of_repeated_texts_go(spark, words):
+    text, own = words(1, 240), words(2, 120)
+    docs = [(1, text), (2, text), (3, text + "\nfour words of its own."), (4, text + "\n" + own), (5, "a short text")]
+    left = corpus_pipeline.remove_passages(spark, spark.createDataFrame([(i, t, "en", "a", 0) for i, t in docs], COLUMNS), "")
+    found = {r.doc_id: (r.text, r.n_chars) for r in left.collect()}
+    assert found == {1: (text, len(text)), 4: (own, len(own)), 5: ("a short text", 12)}
+
+
+@pytest.mark.parametrize("name,stage", corpus_pipeline.STAGES[:-1])
+def test_stages_take_odd_rows_and_clashing_names(spark, odd_rows, words, name, stage):
+    # Named like columns that the stages make for themselves.
+    clashing = ["copies", "copy", "part", "before", "given_id", "row", "rank", "removed_lines", "source_size", "a.b"]
+    rows = odd_rows + [(None, words(9, 80), None, None, None), (8, words(10, 400), "en", "a", 0)]
+    docs = spark.createDataFrame([(*r, *clashing) for r in rows], f"{COLUMNS}, {', '.join(f'`{c}` string' for c in clashing)}")
+    out = stage(spark, docs, "")
+    assert [c for c in out.columns if c != corpus_pipeline.NUMBER] == docs.columns
+    assert words(10, 400) in {r.text for r in out.collect()} and {r["copies"] for r in out.collect()} == {"copies"}
+    assert stage(spark, docs.limit(0), "").count() == 0
+
+
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
+def test_no_row_of_the_whole_run_is_empty(spark, small_dir):
+    out = corpus_pipeline.run(spark, small_dir)
+    assert out.count() and out.where("size(ids) = 0").count() == 0
