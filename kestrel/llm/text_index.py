@@ -122,12 +122,12 @@ def equal_texts(docs: DataFrame) -> DataFrame:
     counts = np.zeros(1 << finest, dtype=np.int64)
     counts[held["slot"].to_numpy(dtype=np.int64)] = held["count"]
     buckets = grow_directory(counts, BUCKET_HASHES)
-    directory = spark.createDataFrame(pd.DataFrame({"slot": np.arange(len(buckets), dtype=np.int32), "owner": buckets // OWNER_BUCKETS}))
+    directory = spark.createDataFrame(list(enumerate((buckets // OWNER_BUCKETS).tolist())), "slot int, owner int")
 
     owners = int(buckets[-1]) // OWNER_BUCKETS + 1
     dealt = heads.withColumn("slot", slot).join(F.broadcast(directory), "slot").select("owner", "hash", "part", "text")
     chained = (
-        dealt.repartition(owners, "owner").sortWithinPartitions("hash")
+        dealt.repartitionById(owners, "owner").sortWithinPartitions("hash")
         .mapInPandas(chain_texts, "part long, hash long, link int")
         .transform(materialize, "buckets")
     )
