@@ -24,11 +24,13 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kestrel.operators.blocks import search_blocks
 from kestrel.session import materialize
 
 CODEWORDS = 16  # per half
 SAMPLE = 4_096  # vectors that the codebooks are fitted on
-INDEX_BLOCK = 131_072  # rows per block of the index
+RUN_ROWS = 2_048  # rows of neighbouring cells that are scored at once
+INDEX_BLOCK = 16_384  # rows per block of the index
 SCALE = 256
 POSITIVES = 5
 NEGATIVES = 10
@@ -92,6 +94,21 @@ class CellIndex:
                 yield -bound, slice(self.starts[cell], self.starts[cell + 1])
 
 
+    def runs(self, vector: np.ndarray) -> Iterator[tuple[float, np.ndarray]]:
+        """The cells joined into runs of about RUN_ROWS rows, each with its first cell's bound."""
+        first, parts, size = 0.0, [], 0
+        for bound, cell in self.cells(vector):
+            if size >= RUN_ROWS:
+                yield first, np.concatenate(parts)
+                parts, size = [], 0
+            if not parts:
+                first = bound
+            parts.append(np.arange(cell.start, cell.stop))
+            size += len(parts[-1])
+        if parts:
+            yield first, np.concatenate(parts)
+
+
 def best_in_windows(index: CellIndex, anchor, same_label: bool, windows: list[tuple[int, int]], k: int) -> list[list]:
     """For each window (lowest, highest score) the k best rows, as ascending (-score, id)."""
     vector = np.asarray(anchor.v)
@@ -100,7 +117,7 @@ def best_in_windows(index: CellIndex, anchor, same_label: bool, windows: list[tu
     def least(best: list, low: float) -> float:
         return max(low, -best[-1][0]) if len(best) == k else low
 
-    for bound, cell in index.cells(vector):
+    for bound, cell in index.runs(vector):
         needed = min(least(best, low) for best, (low, _) in zip(found, windows))
         if bound < needed:
             break
@@ -118,26 +135,6 @@ def best_in_windows(index: CellIndex, anchor, same_label: bool, windows: list[tu
     return found
 
 
-def in_blocks(codebooks: list[np.ndarray], search: Callable) -> Callable:
-    """Streams blocks of the index, each followed by its anchors. Only one block and one
-    batch of anchors are held."""
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        current, parts, index = None, [], None
-        for batch in batches:
-            for (block, asks), rows in batch.groupby(["block", "asks"], sort=True):
-                if block != current:
-                    current, parts, index = block, [], None
-                if not asks:
-                    parts.append(rows)
-                elif parts or index:
-                    if index is None:
-                        index, parts = CellIndex(pd.concat(parts), codebooks), []
-                    yield search(index, rows)
-
-    return run
-
-
 def find_positives(k: int) -> Callable:
     def search(index: CellIndex, anchors: pd.DataFrame) -> pd.DataFrame:
         out = []
@@ -206,23 +203,22 @@ def mine_hard_negatives(
     blocks = -(-total // INDEX_BLOCK)
 
     anchors = vectors.where(is_anchor)
-    none = F.lit(None).cast("array<long>")
-    index = vectors.select(F.pmod("row", F.lit(blocks)).cast("int").alias("block"), F.lit(False).alias("asks"), "*", none.alias("positives"))
+    index = vectors.withColumn("block", F.pmod("row", F.lit(blocks)).cast("int"))
     every = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block")
 
-    def searched(asked: DataFrame, search: Callable, schema: str) -> DataFrame:
-        both = index.unionByName(asked.select(every, F.lit(True).alias("asks"), "row", "vec_id", "label", "v", "positives"))
-        dealt = both.repartition(blocks, "block").sortWithinPartitions("block", "asks")
-        return dealt.mapInPandas(in_blocks(codebooks, search), schema)
+    def build(block: pd.DataFrame) -> CellIndex:
+        return CellIndex(block, codebooks)
 
-    found = searched(
-        anchors.withColumn("positives", none), find_positives(positives), "row long, anchor_id long, positive_id long, positive_score long"
+    found = search_blocks(
+        index, anchors.select("*", every), blocks, build, find_positives(positives), "row long, anchor_id long, positive_id long, positive_score long"
     )
     place = F.row_number().over(Window.partitionBy("row").orderBy(F.desc("positive_score"), "positive_id")) - 1
     chosen = found.withColumn("place", place).where(F.col("place") < positives).transform(materialize, "positives")
     listed = chosen.groupBy("row").agg(F.array_sort(F.collect_list(F.struct("place", "positive_score"))).alias("p"))
     asked = anchors.join(listed, "row").withColumn("positives", F.col("p.positive_score"))
-    near = searched(asked, find_negatives(negatives, window), "row long, place int, negative_id long, negative_score long")
+    near = search_blocks(
+        index, asked.drop("p").select("*", every), blocks, build, find_negatives(negatives, window), "row long, place int, negative_id long, negative_score long"
+    )
     rank = F.row_number().over(Window.partitionBy("row", "place").orderBy(F.desc("negative_score"), "negative_id"))
     best = near.withColumn("rank", rank).where(F.col("rank") <= negatives)
     return best.join(chosen, ["row", "place"]).select(

@@ -38,17 +38,18 @@ def made_up_rows():
     return rows + [(2040, 1, [math.nan] + [1.0] * 7), (2050, 1, [None] + [1.0] * 7), (None, 1, [1.0] * 8), (2060, 1, [-1.0] * 8)]
 
 
-@pytest.mark.parametrize("block", [131_072, 100])
+@pytest.mark.parametrize("block", [16_384, 100])
 def test_mined_negatives_equal_brute_force(spark, made_up_rows, monkeypatch, block):
     monkeypatch.setattr(hard_negatives, "INDEX_BLOCK", block)
-    rows = spark.createDataFrame(made_up_rows, SCHEMA).selectExpr("*", "1 AS row", "2 AS block")
+    rows = spark.createDataFrame(made_up_rows, SCHEMA).selectExpr("*", "1 AS row", "2 AS block", "3 AS asks")
     found = mine_hard_negatives(rows.repartition(3), F.col("vec_id") % 10 == 0)
     assert sorted(map(tuple, found.collect())) == brute_force(made_up_rows)
 
 
-def test_far_cells_are_not_visited():
+def test_far_cells_are_not_visited(monkeypatch):
     import pandas as pd
 
+    monkeypatch.setattr(hard_negatives, "RUN_ROWS", 1)
     rng = np.random.default_rng(4)
     centres = 100 * rng.normal(size=(16, 8))
     vectors = np.concatenate([centre + rng.normal(size=(50, 8)) for centre in centres])
