@@ -3,6 +3,9 @@
 The output is factored: a softmax over classes, then one over the words of the class. Ids
 below ``words`` are words, CLASS_WORDS to a class; each id above is a class of its own, whose
 members are told apart by counts elsewhere.
+
+Texts are read in lanes that advance together. States and errors hold one column per lane, so
+that NumPy works along long rows.
 """
 
 from __future__ import annotations
@@ -11,8 +14,10 @@ import numpy as np
 
 HIDDEN = 32
 CLASS_WORDS = 64
-STEPS = 32  # tokens through which errors are propagated back
-LANES = 512  # texts read side by side
+STEPS = 16  # tokens through which errors are propagated back
+LANES = 512  # texts scored side by side
+TRAINING_LANES = 256
+CHUNK = 512  # columns whose classes are predicted at once, few enough for the processor's cache
 
 Weights = dict[str, np.ndarray]
 
@@ -38,22 +43,42 @@ def initial_weights(counts: np.ndarray, words: int, seed: int = 0) -> Weights:
     }
 
 
-def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-x))
+def _squash(x: np.ndarray) -> np.ndarray:
+    """Softsign: between -1 and 1 as the hyperbolic tangent, at an eighth of its cost."""
+    return x / (1 + np.abs(x))
+
+
+def _slope(y: np.ndarray) -> np.ndarray:
+    """Derivative of _squash where its value is ``y``."""
+    return (1 - np.abs(y)) ** 2
 
 
 def _step(entered: np.ndarray, state: np.ndarray, recur: np.ndarray) -> tuple[np.ndarray, ...]:
     """Next state, and what the way back needs."""
-    inner = state @ recur
-    gates = _sigmoid(entered[:, : 2 * HIDDEN] + inner[:, : 2 * HIDDEN])
-    keep, reset = gates[:, :HIDDEN], gates[:, HIDDEN:]
-    new = np.tanh(entered[:, 2 * HIDDEN :] + reset * inner[:, 2 * HIDDEN :])
-    return new + keep * (state - new), keep, reset, new, inner[:, 2 * HIDDEN :]
+    inner = recur.T @ state
+    gates = _squash(entered[: 2 * HIDDEN] + inner[: 2 * HIDDEN])
+    gates += 1
+    gates *= 0.5
+    keep, reset = gates[:HIDDEN], gates[HIDDEN:]
+    new = _squash(entered[2 * HIDDEN :] + reset * inner[2 * HIDDEN :])
+    return new + keep * (state - new), keep, reset, new, inner[2 * HIDDEN :]
+
 
+def _exponentials(x: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Turns each column of ``x`` into its softmax before division, in place. Returns the log-share
+    of the column's chosen row and the sum to divide by."""
+    x -= x.max(axis=0)
+    logs = x[chosen, np.arange(x.shape[1])]
+    np.exp(x, out=x)
+    total = x.sum(axis=0)
+    return logs - np.log(total), total
 
-def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(axis=1, keepdims=True)
-    return x - np.log(np.exp(x).sum(axis=1, keepdims=True))
+
+def _errors(x: np.ndarray, chosen: np.ndarray, total: np.ndarray, n: int) -> np.ndarray:
+    """Gradient of the mean loss over ``n`` targets, from exponentials and their sums, in place."""
+    x *= 1 / (total * n)
+    x[chosen, np.arange(x.shape[1])] -= 1 / n
+    return x
 
 
 def classes_of(ids: np.ndarray, words: int) -> np.ndarray:
@@ -61,92 +86,97 @@ def classes_of(ids: np.ndarray, words: int) -> np.ndarray:
 
 
 def output(w: Weights, states: np.ndarray, targets: np.ndarray, grads: Weights | None = None) -> tuple[np.ndarray, np.ndarray | None]:
-    """Log-probability (base e) of each target id; with ``grads``, adds the gradients of the
-    mean loss there and returns that of the states."""
-    words, n = len(w["word"]), len(states)
+    """Log-probability (base e) of each target id after its column of ``states``; with ``grads``,
+    adds the gradients of the mean loss there and returns that of the states."""
+    words, n = len(w["word"]), len(targets)
     group = classes_of(targets, words)
-    logs = _log_softmax(states @ w["class"] + w["class_bias"])
-    out = logs[np.arange(n), group]
-    back = None
-    if grads is not None:
-        error = np.exp(logs)
-        error[np.arange(n), group] -= 1
-        error /= n
-        grads["class"] += states.T @ error
-        grads["class_bias"] += error.sum(axis=0)
-        back = error @ w["class"].T
-    order = np.argsort(group, kind="stable")
-    edges = np.searchsorted(group[order], np.arange(words // CLASS_WORDS + 1))
+    order = np.argsort(group.astype(np.int16), kind="stable")
+    states, group, places = np.take(states, order, axis=1), group[order], targets[order] % CLASS_WORDS
+    logs = np.empty(n, dtype=states.dtype)
+    back = None if grads is None else np.empty_like(states)
+    for at in range(0, n, CHUNK):
+        part = slice(at, at + CHUNK)
+        shares = w["class"].T @ states[:, part]
+        shares += w["class_bias"][:, None]
+        logs[part], total = _exponentials(shares, group[part])
+        if grads is not None:
+            error = _errors(shares, group[part], total, n)
+            grads["class"] += states[:, part] @ error.T
+            grads["class_bias"] += error.sum(axis=1)
+            back[:, part] = w["class"] @ error
+    edges = np.searchsorted(group, np.arange(words // CLASS_WORDS + 1))
     for k in np.flatnonzero(np.diff(edges)):
-        rows, span = order[edges[k] : edges[k + 1]], slice(k * CLASS_WORDS, (k + 1) * CLASS_WORDS)
-        inside = states[rows]
-        logs = _log_softmax(inside @ w["word"][span].T + w["word_bias"][span])
-        at = (np.arange(len(rows)), targets[rows] - k * CLASS_WORDS)
-        out[rows] += logs[at]
+        part, span = slice(edges[k], edges[k + 1]), slice(k * CLASS_WORDS, (k + 1) * CLASS_WORDS)
+        shares = w["word"][span] @ states[:, part]
+        shares += w["word_bias"][span, None]
+        inside, total = _exponentials(shares, places[part])
+        logs[part] += inside
         if grads is not None:
-            error = np.exp(logs)
-            error[at] -= 1
-            error /= n
-            grads["word"][span] += error.T @ inside
-            grads["word_bias"][span] += error.sum(axis=0)
-            back[rows] += error @ w["word"][span]
-    return out, back
-
-
-def _window_gradients(w: Weights, inputs: np.ndarray, targets: np.ndarray, state: np.ndarray) -> tuple[Weights, np.ndarray]:
-    """Gradients of one window (steps, rows) from the given state, and the state after it."""
-    steps, rows = inputs.shape
+            error = _errors(shares, places[part], total, n)
+            grads["word"][span] += error @ states[:, part].T
+            grads["word_bias"][span] += error.sum(axis=1)
+            back[:, part] += w["word"][span].T @ error
+    given = np.empty(n, dtype=np.int64)
+    given[order] = np.arange(n)
+    return logs[given], None if grads is None else np.take(back, given, axis=1)
+
+
+def _window_gradients(w: Weights, inputs: np.ndarray, targets: np.ndarray, going: np.ndarray, state: np.ndarray) -> tuple[Weights, np.ndarray]:
+    """Gradients of one window (steps, lanes) from the given state, and the state after it. Where
+    ``going`` is 0, a text begins, and neither state nor error passes."""
+    steps, lanes = inputs.shape
     grads = {k: np.zeros_like(v) for k, v in w.items()}
     embedded = w["embed"][inputs]
-    entered = embedded @ w["enter"] + w["gate"]
-    states, kept = [state], []
+    before, after, kept = [], [], []
     for t in range(steps):
-        state, *rest = _step(entered[t], state, w["recur"])
-        states.append(state)
+        before.append(state * going[t])
+        state, *rest = _step(w["enter"].T @ embedded[t].T + w["gate"][:, None], before[t], w["recur"])
+        after.append(state)
         kept.append(rest)
-    _, back = output(w, np.concatenate(states[1:]), targets.ravel(), grads)
-    back = back.reshape(steps, rows, HIDDEN)
+    _, back = output(w, np.concatenate(after, axis=1), targets.ravel(), grads)
     flow = np.zeros_like(state)
-    error = np.empty_like(entered)
+    error = np.empty((3 * HIDDEN, steps * lanes), dtype=state.dtype)
     for t in reversed(range(steps)):
         keep, reset, new, inner = kept[t]
-        flow = flow + back[t]
-        to_new = flow * (1 - keep) * (1 - new**2)
-        to_keep = flow * (states[t] - new) * keep * (1 - keep)
-        to_reset = to_new * inner * reset * (1 - reset)
-        error[t] = np.concatenate([to_keep, to_reset, to_new], axis=1)
-        through = np.concatenate([to_keep, to_reset, to_new * reset], axis=1)
-        grads["recur"] += states[t].T @ through
-        flow = flow * keep + through @ w["recur"].T
-    flat = error.reshape(-1, 3 * HIDDEN)
-    grads["enter"] += embedded.reshape(-1, HIDDEN).T @ flat
-    grads["gate"] += flat.sum(axis=0)
-    order = np.argsort(inputs.ravel(), kind="stable")
+        here = slice(t * lanes, (t + 1) * lanes)
+        flow = flow + back[:, here]
+        to_new = flow * (1 - keep) * _slope(new)
+        to_keep = flow * (before[t] - new) * (0.5 * _slope(2 * keep - 1))
+        to_reset = to_new * inner * (0.5 * _slope(2 * reset - 1))
+        through = np.concatenate([to_keep, to_reset, to_new])
+        error[:, here] = through
+        through[2 * HIDDEN :] *= reset
+        grads["recur"] += before[t] @ through.T
+        flow = (flow * keep + w["recur"] @ through) * going[t]
+    grads["enter"] += embedded.reshape(-1, HIDDEN).T @ error.T
+    grads["gate"] += error.sum(axis=1)
+    order = np.argsort(inputs.ravel().astype(np.int16), kind="stable")
     ids = inputs.ravel()[order]
     first = np.flatnonzero(np.concatenate([[True], ids[1:] != ids[:-1]]))
-    grads["embed"][ids[first]] = np.add.reduceat((flat @ w["enter"].T)[order], first)
-    return grads, states[-1]
+    grads["embed"][ids[first]] = np.add.reduceat((error.T @ w["enter"].T)[order], first)
+    return grads, state
 
 
-def train(w: Weights, inputs: np.ndarray, targets: np.ndarray, batch: int = 64, rate: float = 0.01, seed: int = 0) -> Weights:
-    """One pass of Adam over equally long token rows, by truncated backpropagation: errors
-    stop at a window's start, the state goes on."""
+def train(w: Weights, inputs: np.ndarray, targets: np.ndarray, going: np.ndarray, rate: float = 0.01) -> Weights:
+    """One pass of Adam over a stream of texts, by truncated backpropagation: errors stop at a
+    window's start, the state goes on. ``going`` is 0 where a text begins. The stream is cut into
+    equally long lanes; the last is filled up with the stream's beginning, by fewer tokens than
+    there are lanes."""
     w = {k: v.copy() for k, v in w.items()}
     first = {k: np.zeros_like(v) for k, v in w.items()}
     second = {k: np.zeros_like(v) for k, v in w.items()}
-    order, updates = np.random.default_rng(seed).permutation(len(inputs)), 0
-    for at in range(0, len(order), batch):
-        rows = order[at : at + batch]
-        state = np.zeros((len(rows), HIDDEN), dtype=np.float32)
-        for start in range(0, inputs.shape[1], STEPS):
-            window = slice(start, start + STEPS)
-            grads, state = _window_gradients(w, inputs[rows, window].T, targets[rows, window].T, state)
-            updates += 1
-            scale = rate * np.sqrt(1 - 0.99**updates) / (1 - 0.9**updates)
-            for k, g in grads.items():
-                first[k] += 0.1 * (g - first[k])
-                second[k] += 0.01 * (g * g - second[k])
-                w[k] -= scale * first[k] / (np.sqrt(second[k]) + 1e-6)
+    lanes = min(TRAINING_LANES, -(-len(inputs) // STEPS))
+    length = -(-len(inputs) // lanes)
+    inputs, targets, going = (np.resize(x, (lanes, length)).T for x in (inputs, targets, going))
+    state = np.zeros((HIDDEN, lanes), dtype=np.float32)
+    for updates, start in enumerate(range(0, length, STEPS), 1):
+        window = slice(start, start + STEPS)
+        grads, state = _window_gradients(w, inputs[window], targets[window], going[window], state)
+        scale = rate * np.sqrt(1 - 0.99**updates) / (1 - 0.9**updates)
+        for k, g in grads.items():
+            first[k] += 0.1 * (g - first[k])
+            second[k] += 0.01 * (g * g - second[k])
+            w[k] -= scale * first[k] / (np.sqrt(second[k]) + 1e-6)
     return w
 
 
@@ -165,27 +195,25 @@ def score(w: Weights, texts: list[np.ndarray], start: int) -> np.ndarray:
     lanes = [lanes[k] for k in np.argsort(-load, kind="stable")]
     load = -np.sort(-load)
     queue = np.array([k for lane in lanes for k in lane])
-    ids = np.concatenate([texts[k] for k in queue]).astype(np.int64)
+    ids = np.concatenate([texts[k] for k in queue])
     begins = np.cumsum(lengths[queue]) - lengths[queue]
-    inputs = np.concatenate([[start], ids[:-1]])
-    inputs[begins] = start
-    going = np.ones(len(ids), dtype=np.float32)
-    going[begins] = 0
+    inputs, going = np.roll(ids, 1), np.ones(len(ids), dtype=np.int8)
+    inputs[begins], going[begins] = start, 0
     entered = w["embed"] @ w["enter"] + w["gate"]
     offsets = np.cumsum(load) - load
-    state = np.zeros((len(lanes), HIDDEN), dtype=np.float32)
-    logs = np.empty(len(ids))
+    state = np.zeros((HIDDEN, len(lanes)), dtype=np.float32)
+    logs = np.empty(len(ids), dtype=np.float32)
     places, states = [], []
     for t in range(int(load[0])):
         active = int(np.searchsorted(-load, -t, side="left"))
         at = offsets[:active] + t
-        state = _step(entered[inputs[at]], state[:active] * going[at, None], w["recur"])[0]
+        state = _step(entered[inputs[at]].T, state[:, :active] * going[at], w["recur"])[0]
         places.append(at)
         states.append(state)
         if len(places) == STEPS or t == load[0] - 1:
             spots = np.concatenate(places)
-            logs[spots] = output(w, np.concatenate(states), ids[spots])[0]
+            logs[spots] = output(w, np.concatenate(states, axis=1), ids[spots])[0]
             places, states = [], []
     out = np.empty(len(texts))
-    out[queue] = np.add.reduceat(logs, begins)
+    out[queue] = np.add.reduceat(logs, begins, dtype=np.float64)
     return out

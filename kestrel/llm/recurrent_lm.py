@@ -6,8 +6,7 @@ count, within which a word's share follows its count, and words never seen form
 
 The counts are too many for one machine, so texts are numbered in blocks of bounded size, with
 a vocabulary each, and a block gets the counts of its own words only. Tasks train the network
-on all passages of their texts, dealt over the rounds, and their weights are averaged after
-each round.
+on all of their texts, dealt over the rounds, and their weights are averaged after each round.
 """
 
 from __future__ import annotations
@@ -28,7 +27,6 @@ from kestrel.sources.tables import read_table
 BLOCK_BYTES = 24_000_000  # of text, after which a task begins a new block
 WORDS = 48 * CLASS_WORDS  # words with their own representation, the end mark included
 COUNT_CLASSES = 48  # class k holds counts of k binary digits
-PASSAGE = 128  # tokens in a training passage
 ROUNDS = 3
 END = 0  # stands for the end mark among word hashes
 
@@ -43,25 +41,29 @@ def number_words(docs: DataFrame) -> DataFrame:
     """Texts as codes into their block's vocabulary, and one row per block with the vocabulary
     itself: word hashes and their counts in the training texts, which may be 0."""
 
-    def block_rows(rows: pd.DataFrame, block: int) -> Iterator[pd.DataFrame]:
-        tokens, lengths = _tokens(rows["text"])
-        codes, words = pd.factorize(tokens)
-        counts = np.bincount(codes, weights=np.repeat(rows["training"].to_numpy(dtype=float), lengths), minlength=len(words))
-        texts = pd.DataFrame({"doc_id": rows["doc_id"], "training": rows["training"], "codes": np.split(codes.astype(np.int32), np.cumsum(lengths)[:-1])})
+    def block_rows(held: list[tuple[pd.DataFrame, np.ndarray, np.ndarray]], block: int) -> Iterator[pd.DataFrame]:
+        rows, tokens, lengths = zip(*held)
+        rows, lengths = pd.concat(rows), np.concatenate(lengths)
+        codes, words = pd.factorize(np.concatenate(tokens))
+        codes = codes.astype(np.int32)
+        counts = np.bincount(codes[np.repeat(rows["training"].to_numpy(dtype=bool), lengths)], minlength=len(words))
+        texts = rows.assign(codes=np.split(codes, np.cumsum(lengths)[:-1]))
         yield texts.assign(block=block, words=None, counts=None)[COLUMNS]
-        yield pd.DataFrame({"doc_id": [None], "training": [None], "codes": [None], "block": [block], "words": [words], "counts": [counts.astype(np.int64)]})[COLUMNS]
+        yield pd.DataFrame({"doc_id": [None], "training": [None], "codes": [None], "block": [block], "words": [words], "counts": [counts]})[COLUMNS]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         # A repeated task numbers its blocks as before, so its output stays consistent.
         block, held, size = TaskContext.get().partitionId() << 24, [], 0
         for batch in batches:
-            held.append(batch)
-            size += int(batch["text"].str.len().sum())
-            if size >= BLOCK_BYTES:
-                yield from block_rows(pd.concat(held), block)
-                block, held, size = block + 1, [], 0
-        if sum(map(len, held)):
-            yield from block_rows(pd.concat(held), block)
+            for at in range(0, len(batch), 1000):
+                part = batch.iloc[at : at + 1000]
+                held.append((part[["doc_id", "training"]], *_tokens(part["text"])))
+                size += int(part["text"].str.len().sum())
+                if size >= BLOCK_BYTES:
+                    yield from block_rows(held, block)
+                    block, held, size = block + 1, [], 0
+        if held:
+            yield from block_rows(held, block)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.mapInPandas(run, f"block long, doc_id {kind}, training boolean, codes array<int>, words array<long>, counts array<long>")
@@ -75,15 +77,16 @@ def _digits(counts: np.ndarray) -> np.ndarray:
     return np.frexp(counts.astype(float))[1] * (counts > 0)
 
 
-def training_passages(ids: np.ndarray, fresh: np.ndarray) -> np.ndarray:
-    """(passages, 2, PASSAGE): inputs and targets of a whole text. The targets at ``fresh`` are one
-    class lower than their ids. The short rest of a text is filled up with its own beginning,
-    after its end mark."""
-    targets = ids.copy()
-    targets[fresh] -= 1
-    before = np.concatenate([[END], ids[:-1]])
-    spans = [slice(k, k + PASSAGE) for k in range(0, len(ids), PASSAGE)]
-    return np.array([[np.resize(x[s], PASSAGE) for x in (before, targets)] for s in spans], dtype=np.int16)
+def training_stream(texts: list[np.ndarray], fresh: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Inputs and targets of whole texts in a row, and 0 where a text begins (else 1). The targets
+    at a text's ``fresh`` places are one class lower than their ids."""
+    lengths = np.array([len(t) for t in texts])
+    begins = np.cumsum(lengths) - lengths
+    targets = np.concatenate(texts)
+    inputs, going = np.roll(targets, 1), np.ones(len(targets), dtype=np.int8)
+    targets[np.concatenate([places + at for places, at in zip(fresh, begins)])] -= 1
+    inputs[begins], going[begins] = END, 0
+    return inputs, targets, going
 
 
 def _encode_block(texts: pd.DataFrame, known: np.ndarray, own: np.ndarray, shares: np.ndarray, total: int, types: int) -> pd.DataFrame:
@@ -123,41 +126,41 @@ def _unpack(data: np.ndarray, like: Weights) -> Weights:
 
 
 def _local_training(weights: Broadcast, turn: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    """Trains a copy of the weights on a task's passages of this round."""
+    """Trains a copy of the weights on a task's texts of this round."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        trained, passages = weights.value, 0
+        trained, tokens = weights.value, 0
         for batch in batches:
-            found = [training_passages(ids, fresh) for ids, fresh in zip(batch["ids"], batch["fresh"])]
-            pairs = np.concatenate([*found, np.empty((0, 2, PASSAGE), dtype=np.int16)])[turn::ROUNDS].astype(np.int64)
-            if len(pairs):
-                trained = train(trained, pairs[:, 0], pairs[:, 1], seed=turn)
-                passages += len(pairs)
-        if passages:
-            yield pd.DataFrame({"passages": [float(passages)], "weights": [_pack(trained)]})
+            part = batch.iloc[turn::ROUNDS]
+            if len(part):
+                stream = training_stream(list(part["ids"]), list(part["fresh"]))
+                trained = train(trained, *stream)
+                tokens += len(stream[0])
+        if tokens:
+            yield pd.DataFrame({"tokens": [float(tokens)], "weights": [_pack(trained)]})
 
     return run
 
 
 def _average(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    total, passages = 0.0, 0.0
+    total, tokens = 0.0, 0.0
     for batch in batches:
-        for n, data in zip(batch["passages"], batch["weights"]):
-            total, passages = total + n * np.frombuffer(data, dtype=np.float32).astype(float), passages + n
-    if passages:
-        yield pd.DataFrame({"passages": [passages], "weights": [(total / passages).astype(np.float32).tobytes()]})
+        for n, data in zip(batch["tokens"], batch["weights"]):
+            total, tokens = total + n * np.frombuffer(data, dtype=np.float32).astype(float), tokens + n
+    if tokens:
+        yield pd.DataFrame({"tokens": [tokens], "weights": [(total / tokens).astype(np.float32).tobytes()]})
 
 
 def train_rounds(texts: DataFrame, weights: Weights) -> Weights:
     """Rounds of local training per task with averaged weights in between. Averages are taken
     over a few streams first, so the driver gets a fixed number of weight vectors."""
-    kind = "passages double, weights binary"
+    kind = "tokens double, weights binary"
     for turn in range(ROUNDS):
         local = _local_training(texts.sparkSession.sparkContext.broadcast(weights), turn)
         parts = texts.mapInPandas(local, kind).repartition(8).mapInPandas(_average, kind).collect()
         if parts:
-            n = sum(p.passages for p in parts)
-            mean = sum(np.frombuffer(p.weights, dtype=np.float32).astype(float) * (p.passages / n) for p in parts)
+            n = sum(p.tokens for p in parts)
+            mean = sum(np.frombuffer(p.weights, dtype=np.float32).astype(float) * (p.tokens / n) for p in parts)
             weights = _unpack(mean.astype(np.float32), weights)
     return weights
 
@@ -194,6 +197,7 @@ def text_log_probabilities(docs: DataFrame, training: Column) -> DataFrame:
     counts[: len(head_counts)] = head_counts
     counts[WORDS:] = tokens
     counts[WORDS] = tokens[1]  # each word seen once was new when it came, so as many new ones are expected
+    counts = counts[: WORDS + 1 + max(1, *np.flatnonzero(tokens))]  # no word is in a class above
 
     def encode_block(rows: pd.DataFrame, words: pd.DataFrame) -> pd.DataFrame:
         words = words.sort_values("at")

@@ -206,15 +206,17 @@ def test_gradients_match_differences():
     counts = draw.integers(1, 50, gated_network.CLASS_WORDS + 4).astype(float)
     w = {k: v.astype(np.float64) for k, v in gated_network.initial_weights(counts, gated_network.CLASS_WORDS).items()}
     inputs, targets = draw.integers(0, len(counts), (2, 6, 3))
-    start = np.zeros((3, gated_network.HIDDEN))
-    grads, _ = gated_network._window_gradients(w, inputs, targets, start)
+    going = np.ones((6, 3))
+    going[3, 1] = 0  # a text begins
+    start = np.zeros((gated_network.HIDDEN, 3))
+    grads, _ = gated_network._window_gradients(w, inputs, targets, going, start)
 
     def loss() -> float:
         state, states = start, []
         for t in range(6):
-            state = gated_network._step(w["embed"][inputs[t]] @ w["enter"] + w["gate"], state, w["recur"])[0]
+            state = gated_network._step((w["embed"][inputs[t]] @ w["enter"] + w["gate"]).T, state * going[t], w["recur"])[0]
             states.append(state)
-        return -gated_network.output(w, np.concatenate(states), targets.ravel())[0].mean()
+        return -gated_network.output(w, np.concatenate(states, axis=1), targets.ravel())[0].mean()
 
     for name, values in w.items():
         flat = values.reshape(-1)
@@ -235,12 +237,24 @@ def test_scores_do_not_depend_on_lanes():
     assert np.allclose(together, [gated_network.score(w, [t], 0)[0] for t in texts], rtol=1e-5)
 
 
-@pytest.mark.parametrize("length", [1, 5, 128, 129, 1000])
-def test_language_model_trains_on_whole_texts(length):
-    ids = np.arange(1, length + 1, dtype=np.int16)
-    inputs, targets = recurrent_lm.training_passages(ids, np.array([0])).transpose(1, 0, 2).reshape(2, -1)
-    assert targets[:length].tolist() == [0, *ids[1:]]
-    assert inputs[:length].tolist() == [recurrent_lm.END, *ids[:-1]]
+@pytest.mark.parametrize("lengths", [[1], [5, 1, 1], [1000, 2, 4500]])
+def test_language_model_trains_on_whole_texts(monkeypatch, lengths):
+    texts = [np.arange(1, n + 1, dtype=np.int16) for n in lengths]
+    inputs, targets, going = recurrent_lm.training_stream(texts, [np.array([0])] * len(texts))
+    assert targets.tolist() == [k for t in texts for k in (0, *t[1:])]
+    assert inputs.tolist() == [k for t in texts for k in (recurrent_lm.END, *t[:-1])]
+    assert np.flatnonzero(going == 0).tolist() == [sum(lengths[:k]) for k in range(len(lengths))]
+    read = []
+
+    def no_gradients(w, inputs, targets, going, state):
+        read.append(inputs)
+        return {}, state
+
+    monkeypatch.setattr(gated_network, "_window_gradients", no_gradients)
+    gated_network.train({}, np.arange(len(inputs)), targets, going)
+    read = np.concatenate(read).T.ravel()
+    assert read[: len(inputs)].tolist() == list(range(len(inputs)))
+    assert len(read) < len(inputs) + gated_network.TRAINING_LANES
 
 
 def test_language_model_learns_from_short_texts(spark):
