@@ -197,7 +197,7 @@ def text_log_probabilities(docs: DataFrame, training: Column) -> DataFrame:
     counts[: len(head_counts)] = head_counts
     counts[WORDS:] = tokens
     counts[WORDS] = tokens[1]  # each word seen once was new when it came, so as many new ones are expected
-    counts = counts[: WORDS + 1 + max(1, *np.flatnonzero(tokens))]  # no word is in a class above
+    counts = counts[: WORDS + 1 + max([1, *np.flatnonzero(tokens)])]  # no word is in a class above
 
     def encode_block(rows: pd.DataFrame, words: pd.DataFrame) -> pd.DataFrame:
         words = words.sort_values("at")

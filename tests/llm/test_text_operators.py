@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -272,6 +273,20 @@ def test_language_model_beats_word_counts(spark, words):
     assert sum(r.score for r in held) > sum(r.base_score for r in held)
 
 
+def test_language_model_counts_equal_brute_force(spark, words, monkeypatch):
+    monkeypatch.setattr(recurrent_lm, "BLOCK_BYTES", 3000)  # several blocks, one within another's batch
+    rows = [(k, words(k, 20 + k % 50), "en", "a") for k in range(1100)] + [(2000, None, "en", "a"), (2001, "", "en", "a"), (2002, "Only\x0bhere ONLY", "en", "a")]
+    found = {r.doc_id: r for r in recurrent_lm.text_log_probabilities(spark.createDataFrame(rows, COLUMNS), F.col("doc_id") % 3 > 0).collect()}
+    tokens = {k: [w.lower() for w in (text or "").encode().split()] + [None] for k, text, *_ in rows}
+    counts = Counter(w for k, told in tokens.items() if k % 3 > 0 for w in told)
+    total = sum(counts.values())
+    assert len(found) == len(rows)
+    for k, told in tokens.items():
+        base = sum(np.log10((counts[w] + 1) / (total + len(counts) + 1)) for w in told)
+        assert (found[k].n_tokens, found[k].n_known, found[k].train_tokens) == (len(told), sum(counts[w] > 0 for w in told), total)
+        assert found[k].base_score == pytest.approx(base)
+
+
 def test_classifiers_on_held_out_texts(spark, words):
     rows = []
     for k in range(600):
