@@ -38,15 +38,18 @@ FORECAST_SCHEMA = "store_id string, model string, sale_date date, actual double,
 
 
 def least_squares(errors: Callable[[np.ndarray], np.ndarray], free: np.ndarray, rounds: int = 40) -> np.ndarray:
-    """Parameters with the least sum of squared errors, by damped Gauss-Newton steps.
+    """Parameters with the least sum of squared errors, by damped Gauss-Newton steps, until a
+    step can't take away a thousand-millionth of the sum.
     ``errors`` takes one set of parameters per column and returns one column for each."""
     damping, step, eye = 1e-2, 1e-5, np.eye(len(free))
     current = errors(free[:, None])[:, 0]
     for _ in range(rounds):
         slope = (errors(free[:, None] + step * eye) - current[:, None]) / step
-        gram = slope.T @ slope
+        gram, pull = slope.T @ slope, -slope.T @ current
         while damping < 1e8:
-            move = np.linalg.solve(gram + damping * np.diag(np.diag(gram) + 1e-9), -slope.T @ current)
+            move = np.linalg.solve(gram + damping * np.diag(np.diag(gram) + 1e-9), pull)
+            if pull @ move <= 1e-9 * (current @ current):
+                return free
             tried = errors((free + move)[:, None])[:, 0]
             if tried @ tried < current @ current:
                 break
@@ -66,10 +69,29 @@ def arma_coefficients(free: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.array([r[0] * (1 - r[1]), r[1]]), -np.array([r[2] * (1 - r[3]), r[3]])
 
 
+def invert_lags(x: np.ndarray, first: np.ndarray, second: np.ndarray | float = 0.0, lag: int = 1) -> np.ndarray:
+    """The e with e[t] + first e[t - lag] + second e[t - 2 lag] = x[t] and zeros before the
+    series; one column per coefficient. Multiplying both sides by the same polynomial with the
+    sign of ``first`` turned leaves a polynomial of twice the lag, so a series of n values takes
+    log2(n) steps over whole columns and no loop over time."""
+    first, second = np.reshape(first, (-1, 1)), np.reshape(second, (-1, 1))
+    e = np.ascontiguousarray(np.broadcast_to(x.T, (len(first), len(x))))  # whole series side by side in memory
+    while lag < len(x):
+        turned = e.copy()
+        turned[:, lag:] -= first * e[:, :-lag]
+        turned[:, 2 * lag :] += second * e[:, : -2 * lag]
+        e, first, second, lag = turned, 2 * second - first**2, second**2, 2 * lag
+    return e.T
+
+
 def filter_arma(w: np.ndarray, ar: np.ndarray, ma: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Kalman filter of an ARMA(2,2) series, one model per column of ``ar`` and ``ma``:
     one-step errors and their variances (time x models), the state after the last value, and
-    the transition matrices. Variances are relative to that of the innovations."""
+    the transition matrices. Variances are relative to that of the innovations.
+
+    Given what went before the series, the innovations follow by inverting the moving average.
+    That past reaches the series through two numbers only, so the filter's errors are those of
+    a regression on two columns that learns from one value after the other: running sums."""
     models = ar.shape[1]
     move = np.zeros((models, 3, 3))
     move[:, 0, 0], move[:, 1, 0], move[:, 0, 1], move[:, 1, 2] = ar[0], ar[1], 1.0, 1.0
@@ -78,18 +100,32 @@ def filter_arma(w: np.ndarray, ar: np.ndarray, ma: np.ndarray) -> tuple[np.ndarr
     # The stationary variance P = T P T' + R R' of the first state.
     squared = np.einsum("mij,mkl->mikjl", move, move).reshape(models, 9, 9)
     spread = np.linalg.solve(np.eye(9) - squared, noise.reshape(models, 9, 1)).reshape(models, 3, 3)
-    state, turned = np.zeros((models, 3)), move.transpose(0, 2, 1)
-    errors, variances = np.empty((len(w), models)), np.ones((len(w), models))
-    settled = False
-    for t, value in enumerate(w):
-        if not settled:
-            variances[t] = spread[:, 0, 0]
-            gain = (move @ spread[:, :, :1])[:, :, 0] / variances[t][:, None]
-            spread = move @ spread @ turned + noise - gain[:, :, None] * gain[:, None, :] * variances[t][:, None, None]
-            settled = bool((np.abs(variances[t] - 1) < 1e-9).all())  # from here on the gain stays as it is
-        errors[t] = value - state[:, 0]
-        state = (move @ state[:, :, None])[:, :, 0] + gain * errors[t][:, None]
-    return errors, variances, state, move
+    past = spread - noise
+    scale = np.sqrt(np.maximum(past[:, 0, 0], 1e-12))
+    shared = past[:, 1, 0] / scale
+    own = np.sqrt(np.maximum(past[:, 1, 1] - shared**2, 0.0))
+    known, start = np.repeat(w[:, None], models, axis=1), np.zeros((len(w), models))
+    known[1:] -= ar[0] * w[:-1, None]
+    known[2:] -= ar[1] * w[:-2, None]
+    start[0] = 1.0
+    solved = invert_lags(np.hstack([known, start]), np.tile(ma[0], 2), np.tile(ma[1], 2)).T
+    z, echo = solved[:models], solved[models:]
+    u, v = scale[:, None] * echo, np.zeros_like(echo)
+    u[:, 1:] += shared[:, None] * echo[:, :-1]
+    v[:, 1:] = own[:, None] * echo[:, :-1]
+    sums = np.zeros((5, models, len(w) + 1))
+    np.cumsum([u * u, u * v, v * v, u * z, v * z], axis=2, out=sums[:, :, 1:])
+    uu, uv, vv, uz, vz = sums
+    uu, vv = uu + 1, vv + 1
+    size = uu * vv - uv**2
+    first, second = (vv * uz - uv * vz) / size, (uu * vz - uv * uz) / size
+    errors = z - u * first[:, :-1] - v * second[:, :-1]
+    variances = size[:, 1:] / size[:, :-1]
+    e = z - u * first[:, -1:] - v * second[:, -1:]  # innovations, given the whole series
+    state = np.zeros((models, 3))
+    state[:, 0] = ar[0] * w[-1] + ar[1] * w[-2] + ma[0] * e[:, -1] + ma[1] * e[:, -2]
+    state[:, 1] = ar[1] * w[-1] + ma[1] * e[:, -1]
+    return errors.T, variances.T, state, move
 
 
 def fit_arma(w: np.ndarray) -> np.ndarray:
@@ -133,10 +169,7 @@ def seasonal_innovations(w: np.ndarray, params: np.ndarray, period: int) -> np.n
     pad = period + 1
     x = np.concatenate([np.zeros(pad), w])[:, None]
     known = x[pad:] - a * x[pad - 1 : -1] - sa * x[1:-period] + a * sa * x[:-pad]
-    e = np.zeros((len(x), params.shape[1]))
-    for t in range(pad, len(x)):
-        e[t] = known[t - pad] - m * e[t - 1] - sm * e[t - period] - m * sm * e[t - pad]
-    return e[pad:]
+    return invert_lags(invert_lags(known, m), sm, lag=period)
 
 
 def fit_seasonal(w: np.ndarray, period: int) -> np.ndarray:
@@ -168,25 +201,43 @@ def _fourier(t_days: np.ndarray, period: float, order: int) -> np.ndarray:
     return np.column_stack(cols)
 
 
+def lasso(gram: np.ndarray, target: np.ndarray, least: float, x: np.ndarray) -> np.ndarray:
+    """The x with the least x'Gx / 2 - t'x + least * sum |x|, from a first guess. Coefficients
+    enter one at a time where the slope is steepest, and leave where they would change sign; in
+    between the others are solved for at once."""
+    x, sign = x.copy(), np.sign(x)
+    for _ in range(100 * len(x)):
+        used = np.flatnonzero(sign)
+        goal = np.zeros(len(x))
+        goal[used] = np.linalg.solve(gram[np.ix_(used, used)], target[used] - least * sign[used])
+        turning = used[goal[used] * sign[used] < 0]
+        if len(turning):
+            steps = x[turning] / (x[turning] - goal[turning])
+            x += steps.min() * (goal - x)
+            gone = turning[steps.argmin()]
+            x[gone] = sign[gone] = 0.0
+            continue
+        x = goal
+        slope = np.where(sign == 0, target - gram @ x, 0.0)
+        steepest = np.abs(slope).argmax()
+        if abs(slope[steepest]) <= least * (1 + 1e-9):
+            break
+        sign[steepest] = np.sign(slope[steepest])
+    return x
+
+
 def trend_changes(hinges: np.ndarray, others: np.ndarray, ridge: np.ndarray, y: np.ndarray, prior: float) -> tuple[np.ndarray, np.ndarray]:
     """Most likely coefficients of ``hinges``, under a Laplace prior of scale ``prior``, and of
     the other columns, under normal priors of precision ``ridge``.
 
-    The others are solved for in closed form, which leaves a small lasso problem; coordinate
-    descent solves it exactly at 0 for most hinges. The noise variance is refitted in between."""
+    The others are solved for in closed form, which leaves a small lasso problem, solved
+    exactly at 0 for most hinges. The noise variance is refitted in between."""
     changes, variance = np.zeros(hinges.shape[1]), float(np.var(y)) or 1.0
     for _ in range(8):
         solved = np.linalg.solve(others.T @ others + variance * np.diag(ridge), np.column_stack([others.T @ hinges, others.T @ y]))
         rest = np.column_stack([hinges, y]) - others @ solved
         gram, target = hinges.T @ rest[:, :-1], hinges.T @ rest[:, -1]
-        least = variance / prior
-        for _ in range(1_000):
-            before = changes.copy()
-            for j in range(len(changes)):
-                pull = target[j] - gram[j] @ changes + gram[j, j] * changes[j]
-                changes[j] = math.copysign(max(abs(pull) - least, 0.0), pull) / gram[j, j]
-            if np.abs(changes - before).max() < 1e-7:
-                break
+        changes = lasso(gram, target, variance / prior, changes)
         left = rest[:, -1] - rest[:, :-1] @ changes
         updated = max(float(left @ left) / len(y), 1e-10)
         if abs(updated - variance) < 1e-3 * variance:

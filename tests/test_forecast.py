@@ -25,6 +25,25 @@ def test_filter_gives_the_exact_likelihood():
     assert np.isclose(np.log(variances[:, 0]).sum(), np.linalg.slogdet(cov)[1])
 
 
+def test_lags_are_inverted_as_by_recursion():
+    x, first, second = np.random.default_rng(3).normal(size=50), np.array([-1.6, 0.4]), np.array([0.7, 0.2])
+    e = np.zeros((56, 2))
+    for t in range(50):
+        e[t + 6] = x[t] - first * e[t + 3] - second * e[t]
+    assert np.allclose(forecast.invert_lags(x[:, None], first, second, lag=3), e[6:])
+
+
+def test_lasso_is_solved_exactly_for_nearly_equal_columns():
+    rng = np.random.default_rng(4)
+    columns = np.maximum(np.linspace(0, 1, 400)[:, None] - np.linspace(0, 0.8, 27)[1:-1], 0)
+    y = columns @ rng.normal(size=25) + 0.01 * rng.normal(size=400)
+    gram, target, least = columns.T @ columns, columns.T @ y, 1e-3
+    found = forecast.lasso(gram, target, least, np.zeros(25))
+    slope = target - gram @ found
+    assert np.abs(slope).max() <= least * 1.0001
+    assert np.allclose(slope[found != 0], least * np.sign(found[found != 0]), atol=1e-7)
+
+
 def test_known_coefficients_are_recovered():
     ar, ma = [0.6, -0.4], [0.5, 0.3]
     found = forecast.arma_coefficients(forecast.fit_arma(_arma(4000, ar, ma)))
