@@ -312,15 +312,23 @@ def forecast_series(series: DataFrame) -> DataFrame:
     return series.join(eligible, "store_id", "left_semi")
 
 
+def stores_apart(series: DataFrame) -> DataFrame:
+    """Spreads the stores over many partitions. A fit takes far longer than the few rows of its
+    series suggest, so partitions must not be merged by their size. With as many partitions as
+    other shuffles have, Spark would leave out this one and keep the merged ones below it."""
+    partitions = 4 * int(series.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return series.repartition(partitions, "store_id")
+
+
 def holdout_forecasts(series: DataFrame) -> DataFrame:
     """Hold-out forecasts per store, model and day."""
-    return forecast_series(series).groupBy("store_id").applyInPandas(_store_forecasts, FORECAST_SCHEMA)
+    return forecast_series(series).transform(stores_apart).groupBy("store_id").applyInPandas(_store_forecasts, FORECAST_SCHEMA)
 
 
 def forecast_intervals(series: DataFrame) -> DataFrame:
     """Forecasts of the hold-out and of the next 30 days, with 95% intervals from the model's
     errors on the hold-out. A model that can't be fitted on a store has no rows there."""
-    rows = forecast_series(series).groupBy("store_id").applyInPandas(
+    rows = forecast_series(series).transform(stores_apart).groupBy("store_id").applyInPandas(
         _store_intervals, "store_id string, model string, sale_date date, period string, actual double, forecast double, error double"
     )
     reach = NORMAL_95 * F.col("error")
@@ -441,4 +449,4 @@ def sales_stationarity_test(spark: SparkSession, data_dir: str) -> DataFrame:
     series = sales_series_repair(spark, data_dir)
     sizes = series.groupBy("store_id").agg(F.count(F.lit(1)).alias("n"), F.count("sales").alias("k"))
     eligible = sizes.where((F.col("n") >= 20) & (F.col("k") == F.col("n"))).select("store_id")
-    return series.join(eligible, "store_id", "left_semi").groupBy("store_id").applyInPandas(_store_adf, ADF_SCHEMA)
+    return series.join(eligible, "store_id", "left_semi").transform(stores_apart).groupBy("store_id").applyInPandas(_store_adf, ADF_SCHEMA)

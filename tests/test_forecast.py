@@ -1,4 +1,5 @@
 import numpy as np
+from pyspark.sql import functions as F
 
 from kestrel.plans.sales import forecast
 
@@ -44,6 +45,11 @@ def test_lasso_is_solved_exactly_for_nearly_equal_columns():
     assert np.allclose(slope[found != 0], least * np.sign(found[found != 0]), atol=1e-7)
 
 
+def test_fits_of_a_small_table_are_spread_over_tasks(spark, sf_dir):
+    fits = forecast.sales_stationarity_test(spark, sf_dir).select("store_id", F.spark_partition_id().alias("task"))
+    assert fits.select("task").distinct().count() > 1
+
+
 def test_known_coefficients_are_recovered():
     ar, ma = [0.6, -0.4], [0.5, 0.3]
     found = forecast.arma_coefficients(forecast.fit_arma(_arma(4000, ar, ma)))
