@@ -10,12 +10,14 @@ that NumPy works along long rows.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 
 HIDDEN = 32
 CLASS_WORDS = 64
 STEPS = 16  # tokens through which errors are propagated back
-LANES = 512  # texts scored side by side
+LANES = 1024  # texts scored side by side
 TRAINING_LANES = 256
 CHUNK = 512  # columns whose classes are predicted at once, few enough for the processor's cache
 
@@ -64,20 +66,21 @@ def _step(entered: np.ndarray, state: np.ndarray, recur: np.ndarray) -> tuple[np
     return new + keep * (state - new), keep, reset, new, inner[2 * HIDDEN :]
 
 
-def _exponentials(x: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _exponentials(x: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Turns each column of ``x`` into its softmax before division, in place. Returns the log-share
-    of the column's chosen row and the sum to divide by."""
+    of the column's chosen row, the sum to divide by, and where the chosen ones stand in ``x``."""
+    at = chosen.astype(np.intp) * x.shape[1] + np.arange(x.shape[1])
     x -= x.max(axis=0)
-    logs = x[chosen, np.arange(x.shape[1])]
+    logs = x.ravel().take(at)
     np.exp(x, out=x)
-    total = x.sum(axis=0)
-    return logs - np.log(total), total
+    total = np.ones(len(x), dtype=x.dtype) @ x
+    return logs - np.log(total), total, at
 
 
-def _errors(x: np.ndarray, chosen: np.ndarray, total: np.ndarray, n: int) -> np.ndarray:
+def _errors(x: np.ndarray, at: np.ndarray, total: np.ndarray, n: int) -> np.ndarray:
     """Gradient of the mean loss over ``n`` targets, from exponentials and their sums, in place."""
     x *= 1 / (total * n)
-    x[chosen, np.arange(x.shape[1])] -= 1 / n
+    x.reshape(-1)[at] -= 1 / n
     return x
 
 
@@ -98,9 +101,9 @@ def output(w: Weights, states: np.ndarray, targets: np.ndarray, grads: Weights |
         part = slice(at, at + CHUNK)
         shares = w["class"].T @ states[:, part]
         shares += w["class_bias"][:, None]
-        logs[part], total = _exponentials(shares, group[part])
+        logs[part], total, at_chosen = _exponentials(shares, group[part])
         if grads is not None:
-            error = _errors(shares, group[part], total, n)
+            error = _errors(shares, at_chosen, total, n)
             grads["class"] += states[:, part] @ error.T
             grads["class_bias"] += error.sum(axis=1)
             back[:, part] = w["class"] @ error
@@ -109,10 +112,10 @@ def output(w: Weights, states: np.ndarray, targets: np.ndarray, grads: Weights |
         part, span = slice(edges[k], edges[k + 1]), slice(k * CLASS_WORDS, (k + 1) * CLASS_WORDS)
         shares = w["word"][span] @ states[:, part]
         shares += w["word_bias"][span, None]
-        inside, total = _exponentials(shares, places[part])
+        inside, total, at_chosen = _exponentials(shares, places[part])
         logs[part] += inside
         if grads is not None:
-            error = _errors(shares, places[part], total, n)
+            error = _errors(shares, at_chosen, total, n)
             grads["word"][span] += error @ states[:, part].T
             grads["word_bias"][span] += error.sum(axis=1)
             back[:, part] += w["word"][span].T @ error
@@ -126,34 +129,40 @@ def _window_gradients(w: Weights, inputs: np.ndarray, targets: np.ndarray, going
     ``going`` is 0, a text begins, and neither state nor error passes."""
     steps, lanes = inputs.shape
     grads = {k: np.zeros_like(v) for k, v in w.items()}
-    embedded = w["embed"][inputs]
-    before, after, kept = [], [], []
+    embedded = w["embed"].take(inputs.ravel(), axis=0)
+    entered = w["enter"].T @ embedded.T
+    entered += w["gate"][:, None]
+    before, after = np.empty((2, HIDDEN, steps * lanes), dtype=state.dtype)
+    kept = []
     for t in range(steps):
-        before.append(state * going[t])
-        state, *rest = _step(w["enter"].T @ embedded[t].T + w["gate"][:, None], before[t], w["recur"])
-        after.append(state)
+        here = slice(t * lanes, (t + 1) * lanes)
+        started = before[:, here] = state * going[t]
+        state, *rest = _step(entered[:, here], started, w["recur"])
+        after[:, here] = state
         kept.append(rest)
-    _, back = output(w, np.concatenate(after, axis=1), targets.ravel(), grads)
+    _, back = output(w, after, targets.ravel(), grads)
     flow = np.zeros_like(state)
     error = np.empty((3 * HIDDEN, steps * lanes), dtype=state.dtype)
+    recurred = np.empty_like(error)  # as ``error``, but past the reset gate
     for t in reversed(range(steps)):
         keep, reset, new, inner = kept[t]
         here = slice(t * lanes, (t + 1) * lanes)
-        flow = flow + back[:, here]
+        flow += back[:, here]
         to_new = flow * (1 - keep) * _slope(new)
-        to_keep = flow * (before[t] - new) * (0.5 * _slope(2 * keep - 1))
+        to_keep = flow * (before[:, here] - new) * (0.5 * _slope(2 * keep - 1))
         to_reset = to_new * inner * (0.5 * _slope(2 * reset - 1))
         through = np.concatenate([to_keep, to_reset, to_new])
         error[:, here] = through
         through[2 * HIDDEN :] *= reset
-        grads["recur"] += before[t] @ through.T
-        flow = (flow * keep + w["recur"] @ through) * going[t]
-    grads["enter"] += embedded.reshape(-1, HIDDEN).T @ error.T
+        recurred[:, here] = through
+        flow *= keep
+        flow += w["recur"] @ through
+        flow *= going[t]
+    grads["recur"] += before @ recurred.T
+    grads["enter"] += embedded.T @ error.T
     grads["gate"] += error.sum(axis=1)
-    order = np.argsort(inputs.ravel().astype(np.int16), kind="stable")
-    ids = inputs.ravel()[order]
-    first = np.flatnonzero(np.concatenate([[True], ids[1:] != ids[:-1]]))
-    grads["embed"][ids[first]] = np.add.reduceat((error.T @ w["enter"].T)[order], first)
+    ids = inputs.ravel().astype(np.intp)
+    grads["embed"] += np.array([np.bincount(ids, row, len(w["embed"])) for row in w["enter"] @ error], dtype=state.dtype).T
     return grads, state
 
 
@@ -172,11 +181,18 @@ def train(w: Weights, inputs: np.ndarray, targets: np.ndarray, going: np.ndarray
     for updates, start in enumerate(range(0, length, STEPS), 1):
         window = slice(start, start + STEPS)
         grads, state = _window_gradients(w, inputs[window], targets[window], going[window], state)
-        scale = rate * np.sqrt(1 - 0.99**updates) / (1 - 0.9**updates)
+        scale = rate * math.sqrt(1 - 0.99**updates) / (1 - 0.9**updates)
         for k, g in grads.items():
-            first[k] += 0.1 * (g - first[k])
-            second[k] += 0.01 * (g * g - second[k])
-            w[k] -= scale * first[k] / (np.sqrt(second[k]) + 1e-6)
+            # The moments are kept without their factors of 0.1 and 0.01, and all steps work in place.
+            first[k] *= 0.9
+            first[k] += g
+            second[k] *= 0.99
+            second[k] += np.square(g, out=g)
+            np.sqrt(second[k], out=g)
+            g += 1e-5
+            np.divide(first[k], g, out=g)
+            g *= scale
+            w[k] -= g
     return w
 
 
@@ -207,7 +223,7 @@ def score(w: Weights, texts: list[np.ndarray], start: int) -> np.ndarray:
     for t in range(int(load[0])):
         active = int(np.searchsorted(-load, -t, side="left"))
         at = offsets[:active] + t
-        state = _step(entered[inputs[at]].T, state[:, :active] * going[at], w["recur"])[0]
+        state = _step(np.ascontiguousarray(entered[inputs[at]].T), state[:, :active] * going[at], w["recur"])[0]
         places.append(at)
         states.append(state)
         if len(places) == STEPS or t == load[0] - 1:
