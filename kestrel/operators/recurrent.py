@@ -148,13 +148,17 @@ def train_gru(
 
 
 class _fresh_adam:
-    """A step function whose Adam state starts empty in each shard."""
+    """Steps through a shard's rows, with an Adam state that starts empty in each shard."""
 
     def __init__(self):
         self.state: dict = {}
 
-    def __call__(self, params, x, y, lr):
-        return adam_step(self.state)(params, x, y, lr)
+    def __call__(self, params, x, y, lr, batch):
+        step, total = adam_step(self.state), 0.0
+        for s in range(0, len(y), batch):
+            part = slice(s, s + batch)
+            total += step(params, x[part], y[part], lr) * len(y[part])
+        return total / len(y)
 
 
 def gru_score_udf(params: dict[str, np.ndarray]):

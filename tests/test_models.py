@@ -45,6 +45,23 @@ def test_mlp_step_descends():
     assert ML._mlp_step(p, x, y, 0.0) < first * 0.5
 
 
+def test_mlp_batches_equal_single_steps():
+    rng = np.random.default_rng(4)
+    x, y = rng.normal(size=(150, 3)), (rng.random(150) < 0.4).astype(float)
+    # Biases of 0 would leave units exactly at the kink of their activation.
+    start = {k: v + 0.1 for k, v in ML.he_init([3, 5, 4, 1], seed=1).items()}
+    together, apart, stepped, nudged = ({k: v.copy() for k, v in start.items()} for _ in range(4))
+    loss = ML._mlp_step(together, x, y, 0.1, 64)
+    losses = [ML._mlp_step(apart, x[s : s + 64], y[s : s + 64], 0.1) * len(y[s : s + 64]) for s in (0, 64, 128)]
+    assert np.isclose(loss, sum(losses) / 150)
+    assert all(np.allclose(together[k], apart[k], rtol=0, atol=1e-12) for k in apart)
+    ML._mlp_step(stepped, x, y, 1.0)
+    for key in nudged:
+        idx = tuple(n - 1 for n in nudged[key].shape)
+        slope = _numeric_grad(lambda: ML._mlp_step({k: v.copy() for k, v in nudged.items()}, x, y, 0.0), nudged, key, idx)
+        assert abs(nudged[key][idx] - stepped[key][idx] - slope) < 1e-5, key
+
+
 def test_readmission_job_laws(spark, sf_dir):
     out = patient_jobs.readmission_model_job(spark, sf_dir).toPandas()
     assert list(out["model"]) == ["mlp", "logistic", "mlp_oversampled"]
